@@ -286,20 +286,20 @@ def value_concentration(spark: SparkSession, src: str) -> DataFrame:
 def value_histogram(spark: SparkSession, src: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of log10 of positive next-year value."""
     vals = labels_lazy(spark, src).where(F.col("clv_12m") > 0).select(F.log10("clv_12m").alias("v"))
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("N"))
+    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("_total"))
     width = (F.col("hi") - F.col("lo")) / bins
     binned = vals.join(F.broadcast(stats), how="inner").select(
         F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
             F.least(F.lit(bins), F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = stats.select("lo", "hi", "N", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = stats.select("lo", "hi", "_total", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     lower = F.col("lo") + (F.col("bin") - 1) * width
     upper = F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width)
     n = F.coalesce(F.col("n"), F.lit(0))
     return grid.join(counts, "bin", "left").select(
         F.col("bin").cast("int"), lower.alias("lower"), upper.alias("upper"), n.cast("long").alias("n"),
         F.when(F.col("hi") == F.col("lo"), F.lit(None).cast("double"))
-        .otherwise(n / (F.col("N") * width)).alias("density"))
+        .otherwise(n / (F.col("_total") * width)).alias("density"))
 
 
 def value_box_stats(spark: SparkSession, src: str) -> DataFrame:
