@@ -13,10 +13,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.calibration import apply_calibration, fit_calibration
 from ledgerlight.operators.features import SEND_FEATURES
 
 # Typical e-mail open rate by hour of day, hours 0..23 (an industry prior).
@@ -115,16 +115,13 @@ def raw_probability(model: PipelineModel, df: DataFrame, out: str = "raw_p") ->
                                                                                   "probability", "prediction")
 
 
-def fit_calibrator(scored_validation: DataFrame, label: str = "opened", raw: str = "raw_p") -> IsotonicRegressionModel:
-    data = scored_validation.select(F.col(raw).alias("raw"), F.col(label).cast("double").alias("label"))
-    return IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="p").fit(data)
+def fit_calibrator(scored_validation: DataFrame, label: str = "opened", raw: str = "raw_p",
+                   method: str = "platt") -> PipelineModel:
+    return fit_calibration(scored_validation, raw, label, method)
 
 
-def calibrate(calibrator: IsotonicRegressionModel, scored: DataFrame, raw: str = "raw_p",
-              out: str = "p_open") -> DataFrame:
-    data = scored.withColumn("raw", F.col(raw))
-    return calibrator.transform(data).withColumn(out, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("p")))) \
-        .drop("raw", "p")
+def calibrate(calibrator: PipelineModel, scored: DataFrame, raw: str = "raw_p", out: str = "p_open") -> DataFrame:
+    return apply_calibration(calibrator, scored, raw, out)
 
 
 def best_slot(rows: DataFrame, keys: list[str], flag: str = "opened") -> DataFrame:

@@ -6,7 +6,6 @@ evaluation on held-out sends.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,12 +188,12 @@ def train_send_model(spark: SparkSession, src: str) -> DataFrame:
     return scored
 
 
-def load_send_model(spark: SparkSession, src: str) -> tuple[PipelineModel, IsotonicRegressionModel, DataFrame]:
+def load_send_model(spark: SparkSession, src: str) -> tuple[PipelineModel, PipelineModel, DataFrame]:
     """The saved model, calibrator and scored test sends; trains them when missing."""
     out = _model_dir(spark, src)
     if not (_fs_exists(spark, f"{out}/calibrator") and _fs_exists(spark, f"{out}/test_scored")):
         train_send_model(spark, src)
-    return (PipelineModel.load(f"{out}/model"), IsotonicRegressionModel.load(f"{out}/calibrator"),
+    return (PipelineModel.load(f"{out}/model"), PipelineModel.load(f"{out}/calibrator"),
             spark.read.parquet(f"{out}/test_scored"))
 
 
