@@ -68,8 +68,8 @@ def read_table(spark: SparkSession, base: str, name: str, with_file_order: bool
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read one input table as a stream of parquet files with its fixed schema."""
+    """Read one table as a stream of parquet files named ``<name>*.parquet`` in ``base``."""
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", f"{name}*.parquet")
             .parquet(base))
