@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,7 +135,9 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequ
     group_by, lag, cumsum = list(group_by), list(lag), list(cumsum)
     keys = [_col(c) for c in group_by] + [_col(c) for c in order_by]
     n_parts = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # The input is read twice (range-bound sampling, then the scan); keep it for the scan's duration.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
 
     fields = {f.name: f for f in df.schema.fields}
     cum_integral = {c: isinstance(fields[c].dataType, _INTEGRAL) for c in cumsum}
@@ -147,6 +149,7 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequ
     out_fields += [T.StructField(f"prev_{c}", fields[c].dataType) for c in lag]
     scanned = ranged.mapInPandas(_scan_partition(group_by, lag, cumsum, cum_integral),
                                  T.StructType(out_fields)).checkpoint(eager=True)
+    source.unpersist()
 
     # One row per partition: its first group key and the state of its last row.
     last_state = F.struct(*[F.col(c) for c in group_by], F.col("_lgid"), F.col("_pos"),

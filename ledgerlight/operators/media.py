@@ -62,16 +62,24 @@ def scaled_spend(long_form: DataFrame) -> DataFrame:
         "x", F.col("spend") / F.when(F.col("max_spend") > 0, F.col("max_spend")).otherwise(F.lit(1.0)))
     # Bounded window: one market-channel series of weekly rows.
     w = Window.partitionBy("market", "channel").orderBy("i")
-    lags = F.array(*[F.lag("x", k, 0.0).over(w) for k in range(LAGS)])
-    return scaled.withColumn("lags", lags)
+    return scaled.withColumns({f"lag{k}": F.lag("x", k, 0.0).over(w) for k in range(LAGS)})
 
 
-def adstock(lags: F.Column, alpha: F.Column) -> F.Column:
-    """sum alpha^i x(w - i) / sum alpha^i over the 8 lags."""
-    num = F.aggregate(F.sequence(F.lit(0), F.lit(LAGS - 1)), F.lit(0.0),
-                      lambda acc, k: acc + F.pow(alpha, k) * F.element_at(lags, k + 1))
-    den = F.aggregate(F.sequence(F.lit(0), F.lit(LAGS - 1)), F.lit(0.0), lambda acc, k: acc + F.pow(alpha, k))
-    return num / den
+def decay_weights(alpha: F.Column) -> dict[str, F.Column]:
+    """Normalised carry-over weights alpha^i / sum_j alpha^j, i = 0..7, as columns w0..w7."""
+    den = sum((F.pow(alpha, j) for j in range(1, LAGS)), F.lit(1.0))
+    return {f"w{k}": F.pow(alpha, k) / den for k in range(LAGS)}
+
+
+def adstock_from_weights() -> F.Column:
+    """sum_i w_i * x(week - i) from columns w0..w7 and lag0..lag7 (plain arithmetic)."""
+    return sum((F.col(f"w{k}") * F.col(f"lag{k}") for k in range(1, LAGS)), F.col("w0") * F.col("lag0"))
+
+
+def adstock(alpha: F.Column) -> F.Column:
+    """sum alpha^i x(w - i) / sum alpha^i over the 8 lags, for rows carrying lag0..lag7."""
+    den = sum((F.pow(alpha, j) for j in range(1, LAGS)), F.lit(1.0))
+    return sum((F.pow(alpha, k) * F.col(f"lag{k}") for k in range(1, LAGS)), F.col("lag0")) / den
 
 
 def hill(a: F.Column, lam: F.Column) -> F.Column:
@@ -103,9 +111,9 @@ def revenue_max(long_form: DataFrame) -> DataFrame:
 def per_draw_contributions(scaled: DataFrame, draws: DataFrame, ymax: DataFrame) -> DataFrame:
     """Contribution per (market, week, channel, draw) on weeks with revenue present."""
     present = scaled.where(F.col("present"))
-    wide = draws_wide(draws)
+    wide = draws_wide(draws).withColumns(decay_weights(F.col("alpha")))
     joined = present.join(wide, ["market", "channel"]).join(F.broadcast(ymax), "market")
-    a = adstock(F.col("lags"), F.col("alpha"))
+    a = adstock_from_weights()
     return joined.select("market", "date_week", "i", "channel", "chain", "draw", "spend", "revenue",
                          (F.col("ymax") * F.col("beta") * hill(a, F.col("lam"))).alias("contribution"))
 
