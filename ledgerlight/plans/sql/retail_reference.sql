@@ -75,3 +75,50 @@ SELECT customer_id, CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER
             WHEN r_score = 1 AND f_score <= 2 THEN 'Hibernating'
             ELSE 'Other' END AS segment
 FROM scored;
+-- name: cleaning_waterfall
+WITH raw AS (
+  SELECT *, file_row_number AS _row FROM read_parquet('{src}/retail_lines.parquet', file_row_number = true)
+), tagged AS (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 1
+                 WHEN starts_with(invoice_id, 'C') THEN 2
+                 WHEN stock_code IN ('POST','D','M','DOT','BANK CHARGES','AMAZONFEE','S','PADS','C2') THEN 3
+                 WHEN unit_price <= 0 THEN 4
+                 WHEN quantity <= 0 THEN 5 END AS step
+  FROM raw
+), dups AS (
+  SELECT count(*) - count(DISTINCT (invoice_id, stock_code, customer_id)) AS n FROM tagged WHERE step IS NULL
+), per_step AS (
+  SELECT s.step, s.rule, CAST(coalesce(c.n, 0) AS BIGINT) AS dropped
+  FROM (VALUES (1, 'null_customer'), (2, 'cancelled_invoice'), (3, 'non_product_code'),
+               (4, 'non_positive_price'), (5, 'non_positive_quantity')) s(step, rule)
+  LEFT JOIN (SELECT step, count(*) AS n FROM tagged WHERE step IS NOT NULL GROUP BY step) c USING (step)
+  UNION ALL SELECT 6, 'duplicate_line', CAST(n AS BIGINT) FROM dups
+)
+SELECT CAST(step AS INTEGER) AS step, rule, dropped,
+       CAST((SELECT count(*) FROM raw) - sum(dropped) OVER (ORDER BY step) AS BIGINT) AS remaining
+FROM per_step;
+-- name: customer_cancellation_rate
+SELECT CAST(customer_id AS BIGINT) AS customer_id, count(DISTINCT invoice_id) AS n_invoices,
+       count(DISTINCT CASE WHEN starts_with(invoice_id, 'C') THEN invoice_id END) AS n_cancelled,
+       count(DISTINCT CASE WHEN starts_with(invoice_id, 'C') THEN invoice_id END) / count(DISTINCT invoice_id)
+         AS cancellation_rate
+FROM read_parquet('{src}/retail_lines.parquet') WHERE customer_id IS NOT NULL GROUP BY 1;
+-- name: top_countries
+WITH per AS (
+  SELECT country, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers
+  FROM read_parquet('{src}/retail_lines.parquet') GROUP BY country
+)
+SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, country) AS INTEGER) AS rank, country, n_lines, n_customers,
+       n_lines / (SELECT count(*) FROM read_parquet('{src}/retail_lines.parquet')) AS line_share
+FROM per ORDER BY n_lines DESC, country LIMIT 15;
+-- name: cancellations_by_year
+SELECT CAST(year(ts) AS INTEGER) AS year, count(*) AS n_lines,
+       CAST(sum(CASE WHEN starts_with(invoice_id, 'C') THEN 1 ELSE 0 END) AS BIGINT) AS cancelled_lines,
+       sum(CASE WHEN starts_with(invoice_id, 'C') THEN 1 ELSE 0 END) / count(*) AS cancel_rate
+FROM read_parquet('{src}/retail_lines.parquet') GROUP BY 1;
+-- name: retail_duplicate_profile
+WITH raw AS (SELECT * FROM read_parquet('{src}/retail_lines.parquet'))
+SELECT count(*) AS total_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw)) AS duplicate_rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw))) / count(*) AS duplicate_share,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT invoice_id, stock_code, customer_id FROM raw)) AS key_repeats
+FROM raw;

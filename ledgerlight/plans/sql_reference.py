@@ -42,3 +42,14 @@ def statement(group: str, name: str, src: str) -> str:
         return re.sub(r"\{(\w+)\}", sub, body)
 
     return fill(blocks[name])
+
+
+def view_statement(group: str, name: str) -> str:
+    """The statement over views named like the tables instead of parquet paths.
+
+    Statements that depend on file row positions have no view form.
+    """
+    text = statement(group, name, "\u0000")
+    if "file_row_number" in text:
+        raise ValueError(f"{name} depends on file order and has no view form")
+    return re.sub(r"read_parquet\('\u0000/(\w+)\.parquet'\)", r"\1", text)
