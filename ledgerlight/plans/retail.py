@@ -417,3 +417,13 @@ def acquisition_cohorts(spark: SparkSession, src: str) -> DataFrame:
                       F.when(F.col("cohort_month") < F.lit("2010-12-01").cast("date"), "observation")
                       .otherwise("prediction").alias("window"),
                       F.sum("new_customers").over(run).cast("long").alias("cumulative_customers"))
+
+
+def clv_portfolio(spark: SparkSession, src: str) -> DataFrame:
+    """Every observed customer's recency, frequency, spend, next-year value and value tier."""
+    labels = labels_lazy(spark, src).persist()
+    tiers = segments.value_tiers(labels, segments.value_tier_cuts(labels)).select("customer_id", "tier")
+    rfm = clv_rfm_features(spark, src).select("customer_id", "recency_days", "frequency", "monetary_total")
+    return (labels.join(rfm, "customer_id", "left").join(tiers, "customer_id")
+            .select("customer_id", "recency_days", "frequency", "monetary_total",
+                    F.bround("clv_12m", 0).alias("clv_12m_rounded"), "tier", "is_cold_start"))

@@ -308,3 +308,11 @@ def send_sensitivity_grid(spark: SparkSession, src: str) -> DataFrame:
         F.max("p_open").alias("best_prob"), F.avg("p_open").alias("mean_prob")).select(
         F.col("recency_days").cast("int"), F.col("purchase_hour_entropy").alias("entropy"), "best_prob", "mean_prob")
 
+
+
+def customer_response_rate(spark: SparkSession, src: str) -> DataFrame:
+    """Per customer in the send log: sends, opens and open rate (one row per campaign id)."""
+    agg = sends(spark, src).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_sends"),
+                                                       F.sum("opened").cast("long").alias("n_opened"))
+    return agg.select("customer_id", F.col("n_sends").cast("long"), "n_opened",
+                      (F.col("n_opened") / F.col("n_sends")).alias("open_rate"))
