@@ -122,3 +122,97 @@ SELECT count(*) AS total_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT
        (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw))) / count(*) AS duplicate_share,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT invoice_id, stock_code, customer_id FROM raw)) AS key_repeats
 FROM raw;
+-- name: clv_labels
+WITH l AS ({clv_clean_lines})
+SELECT customer_id,
+       count(DISTINCT CASE WHEN ts >= TIMESTAMP '2009-12-01' AND ts < TIMESTAMP '2010-12-01' THEN invoice_id END) AS n_obs_purchases,
+       coalesce(sum(CASE WHEN ts >= TIMESTAMP '2010-12-01' AND ts < TIMESTAMP '2011-12-10' THEN line_total END), 0.0) AS clv_12m,
+       CASE WHEN count(DISTINCT CASE WHEN ts >= TIMESTAMP '2009-12-01' AND ts < TIMESTAMP '2010-12-01' THEN invoice_id END) < 2
+            THEN 1 ELSE 0 END AS is_cold_start
+FROM l GROUP BY customer_id
+HAVING count(CASE WHEN ts >= TIMESTAMP '2009-12-01' AND ts < TIMESTAMP '2010-12-01' THEN 1 END) > 0;
+-- name: observation_lines
+SELECT * FROM ({clv_clean_lines}) WHERE ts >= TIMESTAMP '2009-12-01' AND ts < TIMESTAMP '2010-12-01';
+-- name: clv_rfm_features
+WITH o AS ({observation_lines}),
+inv AS (SELECT customer_id, invoice_id, sum(line_total) AS tot, min(ts) AS start FROM o GROUP BY 1, 2),
+gaps AS (SELECT customer_id, floor(epoch(start - lag(start) OVER (PARTITION BY customer_id ORDER BY start, invoice_id)) / 86400) AS g FROM inv),
+gs AS (SELECT customer_id, coalesce(avg(g), 0.0) AS a, CASE WHEN count(g) >= 2 THEN stddev_samp(g) ELSE 0.0 END AS s FROM gaps GROUP BY 1),
+base AS (SELECT customer_id, count(DISTINCT invoice_id) AS frequency, sum(line_total) AS monetary_total,
+                count(DISTINCT stock_code) AS unique_products, avg(quantity) AS avg_quantity_per_item,
+                CAST(min(ts) AS DATE) AS f, CAST(max(ts) AS DATE) AS l FROM o GROUP BY 1)
+SELECT b.customer_id, CAST(DATE '2010-11-30' - l AS INTEGER) AS recency_days, frequency, monetary_total,
+       monetary_total / frequency AS monetary_avg, (SELECT max(tot) FROM inv WHERE inv.customer_id = b.customer_id) AS monetary_max,
+       CAST(l - f AS INTEGER) AS tenure_days,
+       CASE WHEN l - f = 0 THEN frequency * 1.0 ELSE frequency / ((l - f) / 30.44) END AS purchase_velocity,
+       gs.a AS inter_purchase_days_avg, gs.s AS inter_purchase_days_std, unique_products, avg_quantity_per_item
+FROM base b JOIN gs USING (customer_id);
+-- name: clv_behaviour_features
+SELECT customer_id, max(CASE WHEN country = 'United Kingdom' THEN 1 ELSE 0 END) AS uk_customer,
+       max(CASE WHEN month(ts) >= 10 THEN 1 ELSE 0 END) AS purchased_in_q4,
+       avg(CASE WHEN isodow(ts) >= 6 THEN 1.0 ELSE 0.0 END) AS weekend_purchase_ratio,
+       avg(CASE WHEN hour(ts) >= 17 THEN 1.0 ELSE 0.0 END) AS evening_purchase_ratio,
+       CAST(month(min(ts)) AS INTEGER) AS acquisition_month, CAST(quarter(min(ts)) AS INTEGER) AS acquisition_quarter,
+       0.0 AS cancellation_rate
+FROM ({observation_lines}) GROUP BY customer_id;
+-- name: rfm_scores
+WITH f AS ({clv_rfm_features}),
+r AS (SELECT customer_id, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY recency_days, customer_id) AS rr,
+             row_number() OVER (ORDER BY frequency, customer_id) AS rf,
+             row_number() OVER (ORDER BY monetary_total, customer_id) AS rm FROM f),
+b AS (SELECT customer_id,
+             CASE WHEN n = 1 THEN 1 ELSE greatest(1, CAST(ceil((rr - 1) * 5.0 / (n - 1)) AS INTEGER)) END AS br,
+             CASE WHEN n = 1 THEN 1 ELSE greatest(1, CAST(ceil((rf - 1) * 5.0 / (n - 1)) AS INTEGER)) END AS bf,
+             CASE WHEN n = 1 THEN 1 ELSE greatest(1, CAST(ceil((rm - 1) * 5.0 / (n - 1)) AS INTEGER)) END AS bm FROM r)
+SELECT customer_id, CAST(6 - br AS INTEGER) AS rfm_recency_score, CAST(bf AS INTEGER) AS rfm_frequency_score,
+       CAST(bm AS INTEGER) AS rfm_monetary_score, CAST(6 - br + bf + bm AS INTEGER) AS rfm_combined_score FROM b;
+-- name: cohort_retention
+WITH l AS ({engagement_clean_lines}),
+a AS (SELECT DISTINCT customer_id, year(ts) * 12 + month(ts) AS m FROM l),
+c AS (SELECT customer_id, min(m) AS cm FROM a GROUP BY 1),
+sz AS (SELECT cm, count(*) AS cohort_size FROM c GROUP BY 1),
+act AS (SELECT cm, m - cm AS idx, count(*) AS active FROM a JOIN c USING (customer_id) GROUP BY 1, 2),
+grid AS (SELECT cm, cohort_size, unnest(range(0, (SELECT max(m) FROM a) - cm + 1)) AS idx FROM sz)
+SELECT make_date(CAST((cm - 1) // 12 AS INTEGER), CAST((cm - 1) % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       CAST(idx AS INTEGER) AS month_index, cohort_size, CAST(coalesce(active, 0) AS BIGINT) AS active,
+       coalesce(active, 0) / cohort_size AS retention
+FROM grid LEFT JOIN act USING (cm, idx);
+-- name: reactivation_gaps
+WITH l AS ({engagement_clean_lines}),
+g AS (SELECT floor(epoch(ts - lag(ts) OVER (PARTITION BY customer_id ORDER BY ts, invoice_id, stock_code)) / 86400) AS d FROM l),
+v AS (SELECT d FROM g WHERE d IS NOT NULL)
+SELECT CAST(t AS INTEGER) AS threshold_days, (SELECT count(*) FROM v) AS n_gaps,
+       (SELECT count(*) FROM v WHERE d >= t) AS n_reached,
+       coalesce((SELECT count(*) FROM v WHERE d >= t) / nullif((SELECT count(*) FROM v), 0), 0.0) AS share
+FROM (VALUES (30), (60), (90)) x(t);
+-- name: purchase_patterns
+WITH l AS ({clv_clean_lines})
+SELECT customer_id, count(DISTINCT invoice_id) AS n_invoices, sum(line_total) AS total_spend,
+       CAST(sum(quantity) AS BIGINT) AS units, avg(line_total) AS avg_line_revenue,
+       CAST(floor(epoch((SELECT max(ts) FROM l) + INTERVAL 1 DAY - max(ts)) / 86400) AS INTEGER) AS days_since_last
+FROM l GROUP BY customer_id;
+-- name: monthly_revenue_rollup
+WITH l AS ({clv_clean_lines}),
+h AS (SELECT date_trunc('month', ts)::DATE AS month, hour(ts) AS hr, count(*) AS n FROM l GROUP BY 1, 2),
+p AS (SELECT month, arg_max(hr, n * 100 - hr) AS peak_hour FROM h GROUP BY 1)
+SELECT date_trunc('month', ts)::DATE AS month, count(*) AS n_lines, count(DISTINCT invoice_id) AS n_invoices,
+       count(DISTINCT customer_id) AS n_customers, sum(line_total) AS revenue, CAST(any_value(p.peak_hour) AS INTEGER) AS peak_hour
+FROM l JOIN p ON date_trunc('month', l.ts)::DATE = p.month GROUP BY 1;
+-- name: acquisition_cohorts
+WITH c AS (SELECT customer_id, date_trunc('month', min(ts))::DATE AS cohort_month FROM ({clv_clean_lines}) GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS new_customers FROM c GROUP BY 1)
+SELECT cohort_month, new_customers, CASE WHEN cohort_month < DATE '2010-12-01' THEN 'observation' ELSE 'prediction' END AS "window",
+       CAST(sum(new_customers) OVER (ORDER BY cohort_month) AS BIGINT) AS cumulative_customers FROM n;
+-- name: spend_percentile_rank
+WITH f AS ({clv_rfm_features})
+SELECT customer_id, monetary_total,
+       round_even(100.0 * (SELECT count(*) FROM f f2 WHERE f2.monetary_total <= f.monetary_total) / (SELECT count(*) FROM f), 1) AS percentile
+FROM f;
+-- name: value_concentration
+WITH l AS ({clv_labels}),
+r AS (SELECT *, row_number() OVER (ORDER BY clv_12m, customer_id) AS rk, count(*) OVER () AS n FROM l),
+d AS (SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, CAST(ceil((rk - 1) * 10.0 / (n - 1)) AS INTEGER)) END AS decile FROM r)
+SELECT decile, count(*) AS n, avg(clv_12m) AS mean_clv, quantile_cont(clv_12m, 0.5) AS median_clv, sum(clv_12m) AS total_clv,
+       CASE WHEN (SELECT sum(clv_12m) FROM l) = 0 THEN 0.0 ELSE sum(clv_12m) / (SELECT sum(clv_12m) FROM l) END AS value_share
+FROM d GROUP BY decile;

@@ -14,7 +14,11 @@ CASES = [
                                                       "send_time_customer_features", "rfm_segments",
                                                       "cleaning_waterfall", "customer_cancellation_rate",
                                                       "top_countries", "cancellations_by_year",
-                                                      "retail_duplicate_profile"]),
+                                                      "retail_duplicate_profile", "clv_labels", "clv_rfm_features",
+                                                      "clv_behaviour_features", "rfm_scores", "cohort_retention",
+                                                      "reactivation_gaps", "purchase_patterns",
+                                                      "monthly_revenue_rollup", "acquisition_cohorts",
+                                                      "spend_percentile_rank", "value_concentration"]),
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
                                                     "churn_reliability"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline"]),
