@@ -39,3 +39,77 @@ b AS (SELECT model_name, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, co
 SELECT model_name, bin, n, mean_score, churn_rate,
        sum(n * abs(mean_score - churn_rate)) OVER (PARTITION BY model_name) / sum(n) OVER (PARTITION BY model_name) AS ece
 FROM b;
+-- name: scored
+SELECT DISTINCT * FROM read_parquet('{src}/churn_scores.parquet') WHERE score IS NOT NULL AND churned IS NOT NULL;
+-- name: churn_gain_curve
+WITH s AS ({scored}),
+o AS (SELECT model_name, churned, row_number() OVER (PARTITION BY model_name ORDER BY score DESC, customer_id, scored_at) AS pos,
+             count(*) OVER (PARTITION BY model_name) AS n, sum(churned) OVER (PARTITION BY model_name) AS p FROM s),
+c AS (SELECT *, sum(churned) OVER (PARTITION BY model_name ORDER BY pos) AS cum FROM o),
+g AS (SELECT DISTINCT model_name, n, p FROM o),
+want AS (SELECT model_name, n, p, pct, CAST(floor(n * pct / 100) AS BIGINT) AS n_contact FROM g, range(1, 101) t(pct))
+SELECT w.model_name, CAST(w.pct AS INTEGER) AS pct, w.n_contact, CAST(coalesce(c.cum, 0) AS BIGINT) AS caught,
+       CASE WHEN w.p > 0 THEN coalesce(c.cum, 0) / w.p END AS gain
+FROM want w LEFT JOIN c ON c.model_name = w.model_name AND c.pos = w.n_contact;
+-- name: churn_top_fraction_lift
+WITH s AS ({scored}),
+o AS (SELECT model_name, churned, row_number() OVER (PARTITION BY model_name ORDER BY score DESC, customer_id, scored_at) AS pos,
+             count(*) OVER (PARTITION BY model_name) AS n FROM s),
+a AS (SELECT model_name, max(n) AS n, greatest(1, CAST(ceil(0.2 * max(n)) AS BIGINT)) AS n_top, sum(churned) AS p,
+             sum(CASE WHEN pos <= greatest(1, ceil(0.2 * n)) THEN churned ELSE 0 END) AS hit FROM o GROUP BY 1)
+SELECT model_name, n_top, hit / n_top AS top_rate, p / n AS base_rate,
+       CASE WHEN p > 0 THEN (hit / n_top) / (p / n) END AS lift, CASE WHEN p > 0 THEN hit / p END AS capture FROM a;
+-- name: churn_cost_threshold
+WITH s AS ({scored}),
+t AS (SELECT model_name, k / 100 AS threshold, k FROM (SELECT DISTINCT model_name FROM s), range(10, 91) r(k)),
+c AS (SELECT t.model_name, t.threshold, t.k,
+             sum(CASE WHEN s.score < t.threshold AND s.churned = 1 THEN 1 ELSE 0 END) AS fn,
+             sum(CASE WHEN s.score >= t.threshold AND s.churned = 0 THEN 1 ELSE 0 END) AS fp,
+             sum(CASE WHEN s.score >= t.threshold AND s.churned = 1 THEN 1 ELSE 0 END) AS tp,
+             sum(s.churned) AS p
+      FROM t JOIN s USING (model_name) GROUP BY 1, 2, 3),
+m AS (SELECT *, 200 * fn + 20 * fp AS cost FROM c)
+SELECT model_name, threshold, CAST(fn AS BIGINT) AS fn, CAST(fp AS BIGINT) AS fp, CAST(cost AS BIGINT) AS cost,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1, CAST(200 * p - cost AS BIGINT) AS saving,
+       k = min(k) FILTER (WHERE cost = min_cost) OVER (PARTITION BY model_name) AS is_best
+FROM (SELECT *, min(cost) OVER (PARTITION BY model_name) AS min_cost FROM m);
+-- name: churn_rate_deciles
+WITH s AS ({scored}),
+e AS (SELECT model_name, list_distinct(quantile_cont(score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges,
+             avg(churned) AS rate FROM s GROUP BY 1),
+d AS (SELECT s.*, CAST(len(e.edges) + 1 - len(list_filter(e.edges, lambda x: x < s.score)) AS INTEGER) AS decile, e.rate
+      FROM s JOIN e USING (model_name))
+SELECT model_name, decile, count(*) AS n, CAST(sum(churned) AS BIGINT) AS positives, avg(churned) AS churn_rate,
+       CASE WHEN any_value(rate) > 0 THEN avg(churned) / any_value(rate) END AS lift, avg(score) AS mean_score
+FROM d GROUP BY 1, 2;
+-- name: churn_ks_separation
+WITH s AS ({scored}),
+tot AS (SELECT model_name, sum(churned) AS p, count(*) - sum(churned) AS q FROM s GROUP BY 1 HAVING sum(churned) > 0 AND count(*) > sum(churned)),
+v AS (SELECT model_name, score, sum(churned) AS pos, count(*) - sum(churned) AS neg FROM s GROUP BY 1, 2),
+c AS (SELECT v.model_name, score, abs(sum(pos) OVER w / p - sum(neg) OVER w / q) AS d, p, q FROM v JOIN tot USING (model_name)
+      WINDOW w AS (PARTITION BY v.model_name ORDER BY score)),
+best AS (SELECT model_name, max(d) AS ks FROM c GROUP BY 1),
+atk AS (SELECT c.model_name, min(score) AS ks_at, any_value(best.ks) AS ks, any_value(p) AS p, any_value(q) AS q
+       FROM c JOIN best USING (model_name) WHERE d >= best.ks - 1e-12 GROUP BY 1),
+means AS (SELECT model_name, avg(CASE WHEN churned = 1 THEN score END) AS mean_pos, avg(CASE WHEN churned = 0 THEN score END) AS mean_neg FROM s GROUP BY 1),
+pv AS (SELECT model_name, sum(power(-1, j - 1) * exp(-2 * j * j * (p * q / (p + q)) * ks * ks)) AS series
+       FROM atk, range(1, 101) r(j) GROUP BY 1)
+SELECT atk.model_name, ks, ks_at, mean_pos, mean_neg,
+       CASE WHEN ks = 0 THEN 1.0 ELSE least(1.0, greatest(0.0, 2 * series)) END AS p_value
+FROM atk JOIN means USING (model_name) JOIN pv USING (model_name);
+-- name: churn_score_psi
+WITH s AS (SELECT DISTINCT * FROM read_parquet('{src}/churn_scores.parquet') WHERE score IS NOT NULL),
+b AS (SELECT model_name, min(scored_at) AS base FROM s GROUP BY 1),
+e AS (SELECT s.model_name, quantile_cont(score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+      FROM s JOIN b ON s.model_name = b.model_name AND s.scored_at = b.base GROUP BY 1),
+t AS (SELECT s.model_name, s.scored_at, len(list_filter(e.edges, lambda x: x <= s.score)) AS bin FROM s JOIN e USING (model_name)),
+sh AS (SELECT model_name, scored_at, bin, count(*) / sum(count(*)) OVER (PARTITION BY model_name, scored_at) AS c FROM t GROUP BY 1, 2, 3),
+runs AS (SELECT model_name, scored_at, count(*) AS n FROM t GROUP BY 1, 2),
+grid AS (SELECT model_name, scored_at, n, bin FROM runs, range(0, 10) r(bin)),
+fl AS (SELECT g.model_name, g.scored_at, g.n, coalesce(x.c, 0.0) AS c, coalesce(y.c, 0.0) AS bb
+         FROM grid g JOIN b ON g.model_name = b.model_name
+         LEFT JOIN sh x ON x.model_name = g.model_name AND x.scored_at = g.scored_at AND x.bin = g.bin
+         LEFT JOIN sh y ON y.model_name = g.model_name AND y.scored_at = b.base AND y.bin = g.bin),
+p AS (SELECT model_name, scored_at, any_value(n) AS n, sum((c - bb) * ln((c + 1e-8) / (bb + 1e-8))) AS psi FROM fl GROUP BY 1, 2)
+SELECT model_name, scored_at, n, psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.2 THEN 'moderate' ELSE 'significant' END AS status FROM p;

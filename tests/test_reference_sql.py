@@ -20,7 +20,9 @@ CASES = [
                                                       "monthly_revenue_rollup", "acquisition_cohorts",
                                                       "spend_percentile_rank", "value_concentration"]),
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
-                                                    "churn_reliability"]),
+                                                    "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
+                                                    "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
+                                                    "churn_score_psi"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline"]),
 ]
 
