@@ -57,6 +57,25 @@ def engagement_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
+def prefilter(rules_name: str) -> F.Column:
+    """Conjunction of simple predicates implied by a rule set, for parquet pushdown.
+
+    Each conjunct keeps every row the exact rules keep (nulls included), so
+    applying it first only lets the scan skip row groups; the exact rule
+    chain runs afterwards.
+    """
+    def positive(c: str, strict: bool) -> F.Column:
+        cmp = F.col(c) > 0 if strict else F.col(c) >= 0
+        return cmp | F.col(c).isNull()
+
+    if rules_name == "value":
+        return F.col("customer_id").isNotNull() & positive("unit_price", True) & positive("quantity", True)
+    if rules_name == "engagement":
+        return (F.col("customer_id").isNotNull() & positive("quantity", False)
+                & (F.col("country") == "United Kingdom"))
+    raise ValueError(rules_name)
+
+
 def first_failing_rule(rules: list[tuple[str, F.Column]]) -> F.Column:
     """Name of the first rule a line fails, or null when it passes all."""
     expr = F.lit(None).cast("string")
@@ -73,12 +92,15 @@ def keep_first_in_file_order(df: DataFrame, key: list[str]) -> DataFrame:
     return picked.select(*key, "_first.*")
 
 
-def clean_lines(raw: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
+def clean_lines(raw: DataFrame, rules: list[tuple[str, F.Column]], pushdown: F.Column | None = None) -> DataFrame:
     """Apply a rule set and file-order de-duplication to raw lines.
 
     ``raw`` must carry ``_file`` and ``_row`` (see ``read_table``).  The
     result has the raw columns, a bigint ``customer_id`` and ``line_total``.
+    ``pushdown`` is an optional filter implied by the rules (see ``prefilter``).
     """
+    if pushdown is not None:
+        raw = raw.where(pushdown)
     passing = raw.where(first_failing_rule(rules).isNull())
     passing = whole_customer_id(passing)
     deduped = keep_first_in_file_order(passing, LINE_KEY)

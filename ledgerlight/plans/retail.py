@@ -27,12 +27,12 @@ def raw_lines(spark: SparkSession, src: str, with_file_order: bool = False) -> D
 
 def value_lines(spark: SparkSession, src: str) -> DataFrame:
     """Cleaned lifetime-value lines (lazy, not written)."""
-    return cleaning.clean_lines(raw_lines(spark, src, True), cleaning.value_rules())
+    return cleaning.clean_lines(raw_lines(spark, src, True), cleaning.value_rules(), cleaning.prefilter("value"))
 
 
 def engagement_lines(spark: SparkSession, src: str) -> DataFrame:
     """Cleaned United Kingdom lines for send-time work (lazy, not written)."""
-    return cleaning.clean_lines(raw_lines(spark, src, True), cleaning.engagement_rules())
+    return cleaning.clean_lines(raw_lines(spark, src, True), cleaning.engagement_rules(), cleaning.prefilter("engagement"))
 
 
 # --- cleaning jobs -------------------------------------------------------
@@ -41,7 +41,7 @@ def clv_clean_lines(spark: SparkSession, src: str) -> DataFrame:
     """Clean raw lines with the lifetime-value rules; write lines and drop report."""
     out = job_dir(spark, "clv_clean_lines", src)
     raw = raw_lines(spark, src, True)
-    written = write_parquet(cleaning.clean_lines(raw, cleaning.value_rules()), f"{out}/lines",
+    written = write_parquet(cleaning.clean_lines(raw, cleaning.value_rules(), cleaning.prefilter("value")), f"{out}/lines",
                             ["customer_id", "invoice_id", "stock_code"])
     write_parquet(cleaning.drop_report(raw, cleaning.value_rules()), f"{out}/drop_report", ["step"])
     contracts.enforce(written, {
@@ -56,7 +56,8 @@ def engagement_clean_lines(spark: SparkSession, src: str) -> DataFrame:
     """Clean raw lines with the send-time rules; write lines and drop report."""
     out = job_dir(spark, "engagement_clean_lines", src)
     raw = raw_lines(spark, src, True)
-    written = write_parquet(cleaning.clean_lines(raw, cleaning.engagement_rules()), f"{out}/lines",
+    written = write_parquet(cleaning.clean_lines(raw, cleaning.engagement_rules(), cleaning.prefilter("engagement")),
+                            f"{out}/lines",
                             ["customer_id", "invoice_id", "stock_code"])
     write_parquet(cleaning.drop_report(raw, cleaning.engagement_rules()), f"{out}/drop_report", ["step"])
     contracts.enforce(written, {
