@@ -13,3 +13,24 @@ SELECT market, channel, count(*) AS n,
        CASE WHEN var_pop(spend) > 0 THEN regr_intercept(revenue, spend) END AS intercept,
        CASE WHEN var_pop(spend) > 0 THEN corr(revenue, spend) END AS r
 FROM l WHERE spend IS NOT NULL GROUP BY 1, 2;
+-- name: media_parameter_hdi
+WITH d AS (SELECT market, param, channel, value FROM read_parquet('{src}/media_draws.parquet')),
+r AS (SELECT *, row_number() OVER (PARTITION BY market, param, channel ORDER BY value) AS i,
+             count(*) OVER (PARTITION BY market, param, channel) AS n FROM d),
+p AS (SELECT * FROM r, (VALUES (0.94), (0.95)) x(prob)),
+pairs AS (SELECT a.market, a.param, a.channel, a.prob, a.i, a.value AS lo, b.value AS hi
+          FROM p a JOIN r b ON a.market = b.market AND a.param = b.param AND a.channel IS NOT DISTINCT FROM b.channel
+           AND b.i = a.i + CAST(floor(a.prob * a.n) AS BIGINT)),
+best AS (SELECT market, param, channel, prob, arg_min(lo, (hi - lo, i)) AS hdi_low, arg_min(hi, (hi - lo, i)) AS hdi_high
+         FROM pairs GROUP BY 1, 2, 3, 4),
+m AS (SELECT market, param, channel, avg(value) AS mean FROM d GROUP BY 1, 2, 3)
+SELECT b.market, b.param, b.channel, CAST(b.prob AS DOUBLE) AS prob, m.mean, b.hdi_low, b.hdi_high
+FROM best b JOIN m ON b.market = m.market AND b.param = m.param AND b.channel IS NOT DISTINCT FROM m.channel;
+-- name: media_trend_fourier
+WITH w AS (SELECT DISTINCT market, date_week FROM read_parquet('{src}/media_weeks.parquet')),
+s AS (SELECT market, min(date_week) AS f, max(date_week) AS l FROM w GROUP BY 1),
+g AS (SELECT market, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE) AS date_week, f, l FROM s),
+x AS (SELECT g.*, CAST((date_week - f) / 7 AS INTEGER) AS i, CAST((l - f) / 7 AS INTEGER) + 1 AS n FROM g)
+SELECT x.market, x.date_week, i, i / greatest(n - 1, 1) AS t, sin(2 * pi() * i / 52) AS sin1, cos(2 * pi() * i / 52) AS cos1,
+       sin(4 * pi() * i / 52) AS sin2, cos(4 * pi() * i / 52) AS cos2, w.market IS NOT NULL AS present
+FROM x LEFT JOIN w ON w.market = x.market AND w.date_week = x.date_week;

@@ -23,7 +23,10 @@ CASES = [
                                                     "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
                                                     "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
                                                     "churn_score_psi"]),
-    ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline"]),
+    ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline",
+                                                    "media_parameter_hdi", "media_trend_fourier"]),
+    ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
+                                                      "category_depth"]),
 ]
 
 
@@ -31,13 +34,24 @@ def _compare(got: pd.DataFrame, exp: pd.DataFrame) -> None:
     assert list(got.columns) == list(exp.columns)
     assert len(got) == len(exp)
     cols = list(got.columns)
-    g = got.sort_values(cols).reset_index(drop=True)
-    e = exp[cols].sort_values(cols).reset_index(drop=True)
+    keys = [c for c in cols if not got[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any()]
+    g = got.sort_values(keys).reset_index(drop=True)
+    e = exp[cols].sort_values(keys).reset_index(drop=True)
     for c in cols:
         if pd.api.types.is_numeric_dtype(g[c]) and pd.api.types.is_numeric_dtype(e[c]):
             assert np.allclose(g[c].astype(float), e[c].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), c
         else:
-            assert (g[c].astype(str) == e[c].astype(str)).all(), c
+            assert (g[c].map(_norm) == e[c].map(_norm)).all(), c
+
+
+def _norm(v) -> str:
+    """Comparable text for lists, dates and scalars from either engine."""
+    if hasattr(v, "__len__") and not isinstance(v, str):
+        return str([int(x) if isinstance(x, (int, np.integer)) else x for x in v])
+    if isinstance(v, (pd.Timestamp, np.datetime64)) or type(v).__name__ == "date":
+        ts = pd.Timestamp(v)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
+    return str(v)
 
 
 @pytest.mark.parametrize("group,module,name", [(g, m, n) for g, m, names in CASES for n in names])
