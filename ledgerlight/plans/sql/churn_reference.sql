@@ -113,3 +113,26 @@ fl AS (SELECT g.model_name, g.scored_at, g.n, coalesce(x.c, 0.0) AS c, coalesce(
 p AS (SELECT model_name, scored_at, any_value(n) AS n, sum((c - bb) * ln((c + 1e-8) / (bb + 1e-8))) AS psi FROM fl GROUP BY 1, 2)
 SELECT model_name, scored_at, n, psi,
        CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.2 THEN 'moderate' ELSE 'significant' END AS status FROM p;
+-- name: churn_clean_snapshot
+WITH d AS (SELECT DISTINCT * FROM read_parquet('{src}/telco_subscribers.parquet')),
+k AS (SELECT *, upper(trim(customerID)) AS cid, count(*) OVER (PARTITION BY upper(trim(customerID))) AS copies,
+             TRY_CAST(trim(TotalCharges) AS DOUBLE) AS tc FROM d),
+c AS (SELECT * FROM k WHERE copies = 1 AND (tc IS NOT NULL OR tenure = 0))
+SELECT cid AS customer_id, (gender IS NOT DISTINCT FROM 'Male')::INT AS gender_male, SeniorCitizen AS senior_citizen,
+       (Partner IS NOT DISTINCT FROM 'Yes')::INT AS partner, (Dependents IS NOT DISTINCT FROM 'Yes')::INT AS dependents, tenure,
+       (PhoneService IS NOT DISTINCT FROM 'Yes')::INT AS phone_service, (MultipleLines IS NOT DISTINCT FROM 'Yes')::INT AS multiple_lines,
+       (OnlineSecurity IS NOT DISTINCT FROM 'Yes')::INT AS online_security, (OnlineBackup IS NOT DISTINCT FROM 'Yes')::INT AS online_backup,
+       (DeviceProtection IS NOT DISTINCT FROM 'Yes')::INT AS device_protection, (TechSupport IS NOT DISTINCT FROM 'Yes')::INT AS tech_support,
+       (StreamingTV IS NOT DISTINCT FROM 'Yes')::INT AS streaming_tv, (StreamingMovies IS NOT DISTINCT FROM 'Yes')::INT AS streaming_movies,
+       (PaperlessBilling IS NOT DISTINCT FROM 'Yes')::INT AS paperless_billing, MonthlyCharges AS monthly_charges,
+       coalesce(tc, 0.0) AS total_charges,
+       (InternetService IS NOT DISTINCT FROM 'DSL')::INT AS internet_dsl, (InternetService IS NOT DISTINCT FROM 'Fiber optic')::INT AS internet_fiber_optic,
+       (InternetService IS NOT DISTINCT FROM 'No')::INT AS internet_no,
+       (Contract IS NOT DISTINCT FROM 'Month-to-month')::INT AS contract_month_to_month, (Contract IS NOT DISTINCT FROM 'One year')::INT AS contract_one_year,
+       (Contract IS NOT DISTINCT FROM 'Two year')::INT AS contract_two_year,
+       (PaymentMethod IS NOT DISTINCT FROM 'Bank transfer (automatic)')::INT AS payment_bank_transfer,
+       (PaymentMethod IS NOT DISTINCT FROM 'Credit card (automatic)')::INT AS payment_credit_card,
+       (PaymentMethod IS NOT DISTINCT FROM 'Electronic check')::INT AS payment_electronic_check,
+       (PaymentMethod IS NOT DISTINCT FROM 'Mailed check')::INT AS payment_mailed_check,
+       (Churn IS NOT DISTINCT FROM 'Yes')::INT AS churn
+FROM c;
