@@ -59,3 +59,28 @@ def test_send_log_restart_matches_single_run_and_batch(spark, tmp_path):
     assert restarted == _result(spark, once_out) == _batch_truth(spark, FIRST + SECOND)
     quarantined = spark.read.parquet(f"{out}/quarantine").select("campaign_id").collect()
     assert sorted(r[0] for r in quarantined) == ["c4", "c7"]
+
+
+def test_clickstream_streams_equal_batch(spark, sf001, tmp_path):
+    from ledgerlight.operators import clickstream as cs
+    from ledgerlight.plans import offers
+    from ledgerlight.sources.tables import read_table
+
+    events = cs.clean_events(read_table(spark, sf001, "site_events"))
+    out = str(tmp_path / "daily")
+    jobs.run_item_daily(spark, sf001, out)
+    got = sorted(tuple(r) for r in jobs.item_daily_counts(spark, out).collect())
+    exp = sorted(tuple(r) for r in events.groupBy("itemid", cs.utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count_if(F.col("event") == "view"), F.count_if(F.col("event") == "addtocart"),
+        F.count_if(F.col("event") == "transaction"), F.count_distinct("visitorid")).collect())
+    assert got == exp
+
+    out2 = str(tmp_path / "weights")
+    jobs.run_interactions(spark, sf001, out2)
+    got2 = jobs.interaction_weights(spark, out2)
+    active = offers.active_visitors(events)
+    exp2 = events.join(active, "visitorid", "left_semi").groupBy("visitorid", "itemid").agg(
+        (F.count_if(F.col("event") == "view") + 2 * F.count_if(F.col("event") == "addtocart")
+         + 3 * F.count_if(F.col("event") == "transaction")).alias("weight"), F.max("timestamp").alias("last_ts"))
+    assert sorted(tuple(r) for r in got2.select("visitorid", "itemid", "weight", "last_ts").collect()) == \
+        sorted(tuple(r) for r in exp2.collect())
