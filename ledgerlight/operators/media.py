@@ -112,7 +112,7 @@ def per_draw_contributions(scaled: DataFrame, draws: DataFrame, ymax: DataFrame)
     """Contribution per (market, week, channel, draw) on weeks with revenue present."""
     present = scaled.where(F.col("present"))
     wide = draws_wide(draws).withColumns(decay_weights(F.col("alpha")))
-    joined = present.join(wide, ["market", "channel"]).join(F.broadcast(ymax), "market")
+    joined = present.join(wide, ["market", "channel"]).join(ymax, "market")
     a = adstock_from_weights()
     return joined.select("market", "date_week", "i", "channel", "chain", "draw", "spend", "revenue",
                          (F.col("ymax") * F.col("beta") * hill(a, F.col("lam"))).alias("contribution"))

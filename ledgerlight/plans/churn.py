@@ -117,18 +117,19 @@ def subscriber_describe(spark: SparkSession, src: str) -> DataFrame:
 def charge_density_by_class(spark: SparkSession, src: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density (Scott bandwidth) of monthly charges per class.
 
-    Each row contributes to the fixed 100-point grid; the grid is a
-    broadcast of ``points`` rows and the sum is a grouped aggregate.
+    Rows are first counted per (class, charge), so the fixed 100-point grid
+    is expanded against distinct charges only; the grid is broadcast.
     """
     feats = feature_frame(spark, src).select("churn", F.col("monthly_charges").alias("v"))
     rng = feats.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     bw = feats.groupBy("churn").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")).withColumn(
         "h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
+    counts = feats.groupBy("churn", "v").agg(F.count(F.lit(1)).alias("_c"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point")).join(F.broadcast(rng), how="inner") \
         .withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / F.lit(points - 1))
-    contrib = feats.join(F.broadcast(bw), "churn").join(F.broadcast(grid.select("point", "x")), how="inner")
+    contrib = counts.join(bw, "churn").join(F.broadcast(grid.select("point", "x")), how="inner")
     k = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) / (F.col("h") * F.sqrt(F.lit(2 * 3.141592653589793)))
-    return contrib.groupBy("churn", "point", "x").agg(F.avg(k).alias("density")).select(
+    return contrib.groupBy("churn", "point", "x").agg((F.sum(F.col("_c") * k) / F.max("n")).alias("density")).select(
         F.col("churn").cast("int"), "point", "x", "density")
 
 

@@ -54,7 +54,7 @@ def _scaled(spark: SparkSession, src: str) -> DataFrame:
 def media_adstock_saturation(spark: SparkSession, src: str) -> DataFrame:
     scaled = _scaled(spark, src)
     means = mm.posterior_means(_draws(spark, src))
-    j = scaled.join(F.broadcast(means), MC)
+    j = scaled.join(means, MC)
     a = mm.adstock(F.col("alpha"))
     return j.select("market", "date_week", "channel", "x", a.alias("adstock"),
                     mm.hill(a, F.col("lam")).alias("saturated"))
@@ -263,7 +263,7 @@ def _betas(spark: SparkSession, src: str) -> DataFrame:
         .groupBy("market").agg(F.avg("_b").alias("base"))
     means = mm.posterior_means(draws)
     a = mm.adstock(F.col("alpha"))
-    sat = scaled.where(F.col("present") & (F.col("i") < mm.TRAIN_WEEKS)).join(F.broadcast(means), MC) \
+    sat = scaled.where(F.col("present") & (F.col("i") < mm.TRAIN_WEEKS)).join(means, MC) \
         .groupBy(*MC).agg(F.avg(mm.hill(a, F.col("lam"))).alias("mean_saturated"),
                           F.avg("spend").alias("mean_spend"), F.max("max_spend").alias("max_spend"))
     return (mean_c.join(sat, MC).join(base, "market").join(means, MC)

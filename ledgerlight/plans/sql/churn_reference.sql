@@ -136,3 +136,11 @@ SELECT cid AS customer_id, (gender IS NOT DISTINCT FROM 'Male')::INT AS gender_m
        (PaymentMethod IS NOT DISTINCT FROM 'Mailed check')::INT AS payment_mailed_check,
        (Churn IS NOT DISTINCT FROM 'Yes')::INT AS churn
 FROM c;
+-- name: charge_density_by_class
+WITH f AS (SELECT churn, monthly_charges AS v FROM ({churn_clean_snapshot})),
+r AS (SELECT min(v) AS lo, max(v) AS hi FROM f),
+b AS (SELECT churn, count(*) AS n, stddev_samp(v) * power(count(*), -0.2) AS h FROM f GROUP BY 1),
+g AS (SELECT p AS point, lo + (hi - lo) * p / 99 AS x FROM r, range(0, 100) t(p))
+SELECT f.churn, CAST(g.point AS INTEGER) AS point, g.x,
+       avg(exp(-power((g.x - f.v) / b.h, 2) / 2) / (b.h * sqrt(2 * pi()))) AS density
+FROM f JOIN b USING (churn), g GROUP BY 1, 2, 3;

@@ -22,7 +22,8 @@ CASES = [
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
                                                     "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
                                                     "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
-                                                    "churn_score_psi", "churn_clean_snapshot"]),
+                                                    "churn_score_psi", "churn_clean_snapshot",
+                                                    "charge_density_by_class"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline",
                                                     "media_parameter_hdi", "media_trend_fourier"]),
     ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
