@@ -144,3 +144,60 @@ g AS (SELECT p AS point, lo + (hi - lo) * p / 99 AS x FROM r, range(0, 100) t(p)
 SELECT f.churn, CAST(g.point AS INTEGER) AS point, g.x,
        avg(exp(-power((g.x - f.v) / b.h, 2) / 2) / (b.h * sqrt(2 * pi()))) AS density
 FROM f JOIN b USING (churn), g GROUP BY 1, 2, 3;
+-- name: snapshot_dims
+WITH c AS ({churn_clean_snapshot}),
+r AS (SELECT DISTINCT upper(trim(customerID)) AS customer_id, Contract, InternetService, PaymentMethod
+      FROM read_parquet('{src}/telco_subscribers.parquet'))
+SELECT c.*, r.Contract, r.InternetService, r.PaymentMethod,
+       phone_service + multiple_lines + online_security + online_backup + device_protection + tech_support
+         + streaming_tv + streaming_movies AS num_services
+FROM c LEFT JOIN r USING (customer_id);
+-- name: churn_rate_by_segment
+WITH s AS ({snapshot_dims}),
+l AS (SELECT 'overall' AS dimension, 'all' AS value, churn FROM s
+      UNION ALL SELECT 'contract', Contract, churn FROM s
+      UNION ALL SELECT 'internet_service', InternetService, churn FROM s
+      UNION ALL SELECT 'payment_method', PaymentMethod, churn FROM s
+      UNION ALL SELECT 'tenure_band', CASE WHEN tenure <= 12 THEN '0-12' WHEN tenure <= 24 THEN '13-24' WHEN tenure <= 36 THEN '25-36'
+                                           WHEN tenure <= 48 THEN '37-48' WHEN tenure <= 60 THEN '49-60' WHEN tenure <= 72 THEN '61-72' END, churn FROM s
+      UNION ALL SELECT 'num_services', CAST(num_services AS VARCHAR), churn FROM s)
+SELECT dimension, value, count(*) AS n, CAST(sum(churn) AS BIGINT) AS churners, sum(churn) / count(*) AS churn_rate
+FROM l GROUP BY 1, 2;
+-- name: churn_two_way_grid
+WITH s AS ({snapshot_dims})
+SELECT Contract AS contract, avg(CASE WHEN InternetService = 'DSL' THEN churn END) AS dsl,
+       avg(CASE WHEN InternetService = 'Fiber optic' THEN churn END) AS fiber_optic,
+       avg(CASE WHEN InternetService = 'No' THEN churn END) AS no_internet
+FROM s GROUP BY 1;
+-- name: subscriber_describe
+WITH s AS ({churn_clean_snapshot}),
+l AS (SELECT 'tenure' AS column_name, CAST(tenure AS DOUBLE) AS v, churn FROM s
+      UNION ALL SELECT 'monthly_charges', monthly_charges, churn FROM s
+      UNION ALL SELECT 'total_charges', total_charges, churn FROM s),
+g AS (SELECT column_name, 'all' AS grp, v FROM l UNION ALL
+      SELECT column_name, CASE WHEN churn = 1 THEN 'churn' ELSE 'stay' END, v FROM l)
+SELECT column_name, grp, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM g GROUP BY 1, 2;
+-- name: latest_gbm
+WITH s AS (SELECT DISTINCT * FROM read_parquet('{src}/churn_scores.parquet') WHERE model_name = 'churn_gbm' AND score IS NOT NULL)
+SELECT * FROM s WHERE scored_at = (SELECT max(scored_at) FROM s);
+-- name: score_group_disparity
+WITH s AS ({latest_gbm}),
+c AS ({churn_clean_snapshot}),
+r AS (SELECT upper(trim(customerID)) AS cid, any_value(gender) AS gender, any_value(SeniorCitizen) AS senior
+      FROM (SELECT DISTINCT * FROM read_parquet('{src}/telco_subscribers.parquet')) GROUP BY 1),
+j AS (SELECT s.score, r.gender, r.senior FROM s JOIN c ON upper(trim(s.customer_id)) = c.customer_id JOIN r ON r.cid = c.customer_id),
+l AS (SELECT 'gender' AS dimension, gender AS value, score FROM j UNION ALL SELECT 'senior', CAST(senior AS VARCHAR), score FROM j)
+SELECT dimension, value, count(*) AS n, avg(score) AS mean_score, avg(CASE WHEN score > 0.4 THEN 1.0 ELSE 0.0 END) AS intervention_rate
+FROM l GROUP BY 1, 2;
+-- name: representative_subscribers
+WITH s AS ({latest_gbm}),
+q AS (SELECT quantile_cont(score, 0.05) AS p5, quantile_cont(score, 0.45) AS p45, quantile_cont(score, 0.55) AS p55,
+             quantile_cont(score, 0.95) AS p95 FROM s),
+c AS (SELECT 'high' AS kind, customer_id, score, p95 AS target FROM s, q WHERE score >= p95
+      UNION ALL SELECT 'middle', customer_id, score, (p45 + p55) / 2 FROM s, q WHERE score BETWEEN p45 AND p55
+      UNION ALL SELECT 'low', customer_id, score, p5 FROM s, q WHERE score <= p5)
+SELECT kind, arg_min(customer_id, (abs(score - target), customer_id)) AS customer_id,
+       arg_min(score, (abs(score - target), customer_id)) AS score, any_value(target) AS target
+FROM c GROUP BY kind;

@@ -34,3 +34,19 @@ x AS (SELECT g.*, CAST((date_week - f) / 7 AS INTEGER) AS i, CAST((l - f) / 7 AS
 SELECT x.market, x.date_week, i, i / greatest(n - 1, 1) AS t, sin(2 * pi() * i / 52) AS sin1, cos(2 * pi() * i / 52) AS cos1,
        sin(4 * pi() * i / 52) AS sin2, cos(4 * pi() * i / 52) AS cos2, w.market IS NOT NULL AS present
 FROM x LEFT JOIN w ON w.market = x.market AND w.date_week = x.date_week;
+-- name: media_seasonal_profile
+WITH w AS (SELECT DISTINCT * FROM read_parquet('{src}/media_weeks.parquet')), l AS ({media_channels_long})
+SELECT market, 'revenue_by_week' AS kind, CAST(weekofyear(date_week) AS INTEGER) AS period, NULL::VARCHAR AS channel,
+       avg(revenue) AS value, count(*) AS n FROM w GROUP BY 1, 3
+UNION ALL
+SELECT market, 'spend_by_quarter', CAST(quarter(date_week) AS INTEGER), channel, avg(spend), count(spend) FROM l GROUP BY 1, 3, 4;
+-- name: media_split_comparison
+WITH w AS (SELECT DISTINCT * FROM read_parquet('{src}/media_weeks.parquet')),
+f AS (SELECT market, min(date_week) AS f FROM w GROUP BY 1),
+t AS (SELECT w.*, CASE WHEN (date_week - f.f) / 7 < 156 THEN 'train' ELSE 'test' END AS side FROM w JOIN f USING (market)),
+l AS (UNPIVOT t ON revenue, tv_spend, ooh_spend, print_spend, facebook_spend, search_spend, newsletter_sends, competitor_index
+      INTO NAME column_name VALUE v),
+s AS (SELECT market, column_name, side, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, max(v) AS max FROM l GROUP BY 1, 2, 3),
+m AS (SELECT market, column_name, max(mean) FILTER (WHERE side = 'train') AS tr, max(mean) FILTER (WHERE side = 'test') AS te FROM s GROUP BY 1, 2)
+SELECT s.market, s.column_name, side, mean, std, min, max, CASE WHEN tr <> 0 THEN 100 * (te - tr) / tr END AS pct_diff
+FROM s JOIN m USING (market, column_name);

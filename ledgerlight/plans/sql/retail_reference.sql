@@ -216,3 +216,40 @@ d AS (SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, CAST(ceil((rk - 1) * 10.
 SELECT decile, count(*) AS n, avg(clv_12m) AS mean_clv, quantile_cont(clv_12m, 0.5) AS median_clv, sum(clv_12m) AS total_clv,
        CASE WHEN (SELECT sum(clv_12m) FROM l) = 0 THEN 0.0 ELSE sum(clv_12m) / (SELECT sum(clv_12m) FROM l) END AS value_share
 FROM d GROUP BY decile;
+-- name: clv_label_summary
+WITH l AS ({clv_labels})
+SELECT count(*) AS n_customers, avg(CASE WHEN clv_12m = 0 THEN 1.0 ELSE 0.0 END) AS zero_share, avg(clv_12m) AS mean_clv,
+       quantile_cont(clv_12m, 0.5) AS median_clv, max(clv_12m) AS max_clv, avg(clv_12m) FILTER (WHERE clv_12m > 0) AS mean_positive,
+       avg(clv_12m) FILTER (WHERE is_cold_start = 1) AS mean_cold_start, avg(clv_12m) FILTER (WHERE is_cold_start = 0) AS mean_repeat
+FROM l;
+-- name: value_box_stats
+WITH l AS ({clv_labels}),
+cap AS (SELECT CAST(floor(quantile_cont(n_obs_purchases, 0.95)) AS BIGINT) AS c FROM l),
+g AS (SELECT least(n_obs_purchases, c) AS purchase_group, clv_12m AS v FROM l, cap),
+q AS (SELECT purchase_group, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM g GROUP BY 1)
+SELECT purchase_group, count(*) AS n, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM g JOIN q USING (purchase_group) GROUP BY purchase_group, q1, median, q3;
+-- name: retail_null_profile
+WITH s AS (SELECT * FROM read_parquet('{src}/retail_lines.parquet')),
+c AS (SELECT count(*) AS t, count(*) - count(invoice_id) AS a1, count(*) - count(stock_code) AS a2, count(*) - count(description) AS a3,
+             count(*) - count(quantity) AS a4, count(*) - count(ts) AS a5, count(*) - count(unit_price) AS a6,
+             count(*) - count(customer_id) AS a7, count(*) - count(country) AS a8 FROM s)
+SELECT CAST(p AS INTEGER) AS position, name AS column_name, CAST(n AS BIGINT) AS n_null, 100.0 * n / t AS pct_null
+FROM c, (SELECT 1, 'invoice_id', a1 FROM c UNION ALL SELECT 2, 'stock_code', a2 FROM c UNION ALL SELECT 3, 'description', a3 FROM c
+         UNION ALL SELECT 4, 'quantity', a4 FROM c UNION ALL SELECT 5, 'ts', a5 FROM c UNION ALL SELECT 6, 'unit_price', a6 FROM c
+         UNION ALL SELECT 7, 'customer_id', a7 FROM c UNION ALL SELECT 8, 'country', a8 FROM c) x(p, name, n);
+-- name: retail_quality_report
+WITH s AS (SELECT * FROM read_parquet('{src}/retail_lines.parquet')),
+t AS (SELECT count(*) AS total FROM s),
+dup AS (SELECT count(*) - 1 AS extra, any_value(quantity * unit_price) AS r FROM s
+         GROUP BY invoice_id, stock_code, description, quantity, ts, unit_price, customer_id, country HAVING count(*) > 1),
+r AS (SELECT 'null_customer' AS issue, count(*) AS n, sum(quantity * unit_price) AS rev FROM s WHERE customer_id IS NULL
+      UNION ALL SELECT 'cancelled', count(*), sum(quantity * unit_price) FROM s WHERE starts_with(invoice_id, 'C')
+      UNION ALL SELECT 'negative_quantity', count(*), sum(quantity * unit_price) FROM s WHERE quantity < 0
+      UNION ALL SELECT 'non_positive_price', count(*), sum(quantity * unit_price) FROM s WHERE unit_price <= 0
+      UNION ALL SELECT 'non_product_code', count(*), sum(quantity * unit_price) FROM s
+                WHERE regexp_matches(stock_code, '^[A-Za-z]') AND NOT regexp_matches(stock_code, '^C[0-9]')
+      UNION ALL SELECT 'duplicate_row', coalesce(sum(extra), 0), sum(extra * r) FROM dup)
+SELECT issue, CAST(n AS BIGINT) AS n_rows, n / total AS share, coalesce(rev, 0.0) AS revenue FROM r, t;

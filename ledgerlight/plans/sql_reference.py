@@ -2,7 +2,7 @@
 
 The statements live in ``sql/*.sql`` beside this module, one per
 ``-- name:`` block.  ``{src}`` is the input folder and ``{other_name}``
-inlines another statement as a sub-query.  Tests run them with DuckDB
+inlines another statement (from any file) as a sub-query.  Tests run them with DuckDB
 over the same parquet files and compare with the Spark jobs.
 """
 
@@ -25,13 +25,21 @@ def _blocks(group: str) -> dict[str, str]:
     return out
 
 
+@cache
+def _all_blocks() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for path in sorted(_DIR.glob("*.sql")):
+        out.update(_blocks(path.stem))
+    return out
+
+
 def names(group: str) -> list[str]:
     return list(_blocks(group))
 
 
 def statement(group: str, name: str, src: str) -> str:
     """The statement ``name`` of ``group`` with sub-queries and the folder filled in."""
-    blocks = _blocks(group)
+    blocks = {**_all_blocks(), **_blocks(group)}
 
     def fill(body: str) -> str:
         def sub(m: re.Match) -> str:

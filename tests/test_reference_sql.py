@@ -18,14 +18,21 @@ CASES = [
                                                       "clv_behaviour_features", "rfm_scores", "cohort_retention",
                                                       "reactivation_gaps", "purchase_patterns",
                                                       "monthly_revenue_rollup", "acquisition_cohorts",
-                                                      "spend_percentile_rank", "value_concentration"]),
+                                                      "spend_percentile_rank", "value_concentration",
+                                                      "clv_label_summary", "value_box_stats", "retail_null_profile",
+                                                      "retail_quality_report"]),
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
                                                     "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
                                                     "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
                                                     "churn_score_psi", "churn_clean_snapshot",
-                                                    "charge_density_by_class"]),
+                                                    "charge_density_by_class", "churn_rate_by_segment",
+                                                    "churn_two_way_grid", "subscriber_describe", "score_group_disparity",
+                                                    "representative_subscribers"]),
+    ("sendtime_reference", "ledgerlight.plans.sendtime", ["campaign_contract_checks", "engagement_funnel",
+                                                          "best_observed_slot", "send_target_lookup"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline",
-                                                    "media_parameter_hdi", "media_trend_fourier"]),
+                                                    "media_parameter_hdi", "media_trend_fourier",
+                                                    "media_seasonal_profile", "media_split_comparison"]),
     ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
                                                       "category_depth"]),
 ]
