@@ -201,3 +201,47 @@ c AS (SELECT 'high' AS kind, customer_id, score, p95 AS target FROM s, q WHERE s
 SELECT kind, arg_min(customer_id, (abs(score - target), customer_id)) AS customer_id,
        arg_min(score, (abs(score - target), customer_id)) AS score, any_value(target) AS target
 FROM c GROUP BY kind;
+-- name: churn_contact_economics
+WITH g AS ({churn_gain_curve}),
+n AS (SELECT *, caught * 0.4 * 200 - 20 * n_contact AS net FROM g),
+f AS (SELECT model_name, min(pct) FILTER (WHERE net >= 0) AS first_pct, arg_max(pct, (net, -pct)) AS best_pct FROM n GROUP BY 1)
+SELECT n.model_name, pct, n_contact, caught, CAST(net AS DOUBLE) AS net, coalesce(pct = first_pct, false) AS is_first_positive,
+       pct = best_pct AS is_best
+FROM n JOIN f USING (model_name);
+-- name: churn_roc_points
+WITH s AS ({scored}),
+v AS (SELECT model_name, score, sum(churned) AS pos, count(*) - sum(churned) AS neg FROM s GROUP BY 1, 2),
+t AS (SELECT model_name, sum(pos) AS p, sum(neg) AS q FROM v GROUP BY 1 HAVING sum(pos) > 0 AND sum(neg) > 0),
+pts AS (SELECT v.model_name, sum(neg) OVER w / q AS fpr, sum(pos) OVER w / p AS tpr FROM v JOIN t USING (model_name)
+        WINDOW w AS (PARTITION BY v.model_name ORDER BY score DESC)
+        UNION ALL SELECT model_name, 0.0, 0.0 FROM t),
+grid AS (SELECT model_name, k / 10 AS g FROM t, range(0, 11) r(k)),
+x AS (SELECT grid.model_name, grid.g,
+             max(tpr) FILTER (WHERE fpr = g) AS eq,
+             arg_max(fpr, (fpr, tpr)) FILTER (WHERE fpr < g) AS lf, arg_max(tpr, (fpr, tpr)) FILTER (WHERE fpr < g) AS lt,
+             arg_min(fpr, (fpr, tpr)) FILTER (WHERE fpr > g) AS hf, arg_min(tpr, (fpr, tpr)) FILTER (WHERE fpr > g) AS ht
+      FROM grid JOIN pts USING (model_name) GROUP BY 1, 2)
+SELECT model_name, g AS fpr, coalesce(eq, CASE WHEN hf IS NULL THEN lt ELSE lt + (g - lf) * (ht - lt) / (hf - lf) END) AS tpr FROM x;
+-- name: revenue_at_risk
+WITH s AS ({latest_gbm}),
+c AS ({churn_clean_snapshot}),
+r AS (SELECT upper(trim(customerID)) AS cid, any_value(Contract) AS contract, any_value(MonthlyCharges) AS mc
+      FROM (SELECT DISTINCT * FROM read_parquet('{src}/telco_subscribers.parquet')) GROUP BY 1),
+j AS (SELECT CASE WHEN score > 0.6 THEN 'High Risk' WHEN score > 0.4 THEN 'Medium-High Risk' WHEN score > 0.2 THEN 'Medium-Low Risk'
+                  ELSE 'Low Risk' END AS risk_tier, r.contract, r.mc, s.score, c.tenure
+      FROM s JOIN c ON upper(trim(s.customer_id)) = c.customer_id JOIN r ON r.cid = c.customer_id)
+SELECT risk_tier, contract, count(*) AS n, sum(mc) AS monthly_at_risk, avg(score) AS mean_score, avg(tenure) AS mean_tenure
+FROM j GROUP BY ROLLUP (risk_tier, contract);
+-- name: churn_drift_alerts
+WITH s AS (SELECT DISTINCT * FROM read_parquet('{src}/churn_scores.parquet')),
+p AS (SELECT model_name, scored_at, avg(score) AS mean_score, avg(CASE WHEN score > 0.6 THEN 1.0 ELSE 0.0 END) FILTER (WHERE score IS NOT NULL) AS high_share,
+             avg(churned) AS churn_rate, avg((score - churned) * (score - churned)) FILTER (WHERE score IS NOT NULL AND churned IS NOT NULL) AS brier
+      FROM s GROUP BY 1, 2),
+psi AS (SELECT model_name, scored_at, psi FROM ({churn_score_psi})),
+b AS (SELECT model_name, arg_min(mean_score, scored_at) AS bm, arg_min(high_share, scored_at) AS bh,
+             arg_min(churn_rate, scored_at) AS bc, arg_min(brier, scored_at) AS bb FROM p GROUP BY 1)
+SELECT p.model_name, p.scored_at, mean_score, high_share, churn_rate, brier, psi.psi,
+       coalesce(abs(mean_score - bm) * 100 > 3, false) AS score_shift, coalesce(abs(high_share - bh) * 100 > 5, false) AS risk_shift,
+       coalesce(abs(churn_rate - bc) * 100 > 5, false) AS outcome_shift, coalesce(psi.psi > 0.1, false) AS psi_warn,
+       coalesce(psi.psi > 0.2, false) AS psi_alert, coalesce(brier - bb > 0.02, false) AS brier_alert
+FROM p JOIN b USING (model_name) LEFT JOIN psi USING (model_name, scored_at);

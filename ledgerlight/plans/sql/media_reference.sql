@@ -50,3 +50,13 @@ s AS (SELECT market, column_name, side, avg(v) AS mean, stddev_samp(v) AS std, m
 m AS (SELECT market, column_name, max(mean) FILTER (WHERE side = 'train') AS tr, max(mean) FILTER (WHERE side = 'test') AS te FROM s GROUP BY 1, 2)
 SELECT s.market, s.column_name, side, mean, std, min, max, CASE WHEN tr <> 0 THEN 100 * (te - tr) / tr END AS pct_diff
 FROM s JOIN m USING (market, column_name);
+-- name: media_draw_diagnostics
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY market, param, channel, chain ORDER BY draw) AS r,
+                  count(*) OVER (PARTITION BY market, param, channel, chain) AS n FROM read_parquet('{src}/media_draws.parquet')),
+h AS (SELECT *, n // 2 AS L, CASE WHEN r <= n // 2 THEN 0 WHEN r > n - n // 2 THEN 1 END AS half FROM d),
+hc AS (SELECT market, param, channel, chain, half, avg(value) AS m, var_samp(value) AS v, max(L) AS L FROM h WHERE half IS NOT NULL
+       GROUP BY 1, 2, 3, 4, 5),
+p AS (SELECT market, param, channel, avg(v) AS W, var_samp(m) AS vm, max(L) AS L, count(DISTINCT chain) AS n_chains FROM hc GROUP BY 1, 2, 3),
+r AS (SELECT market, param, channel, CAST(n_chains AS INTEGER) AS n_chains,
+             CASE WHEN W > 0 THEN sqrt(((L - 1) / L * W + L * vm / L) / W) END AS rhat FROM p)
+SELECT r.*, max(rhat) OVER (PARTITION BY market) AS market_max_rhat, coalesce(max(rhat) OVER (PARTITION BY market) < 1.05, false) AS passes FROM r;

@@ -31,3 +31,40 @@ walk(categoryid, depth, root_id, path) AS (
 )
 SELECT k.categoryid, CAST(w.depth AS INTEGER) AS depth, w.root_id, coalesce(k.parent IS NOT NULL AND NOT k.known, false) AS orphan, w.path
 FROM k LEFT JOIN walk w USING (categoryid);
+-- name: windows
+SELECT CAST(floor(min(timestamp) / 86400000) AS BIGINT) * 86400000 AS d1,
+       CAST(floor(min(timestamp) / 86400000) AS BIGINT) * 86400000 + 120::BIGINT * 86400000 AS train_end,
+       CAST(floor(min(timestamp) / 86400000) AS BIGINT) * 86400000 + 135::BIGINT * 86400000 AS test_end FROM ({events});
+-- name: bestseller_fallback
+WITH e AS ({events}), w AS ({windows}),
+tr AS (SELECT e.* FROM e, w WHERE timestamp < train_end),
+top AS (SELECT itemid FROM tr, w WHERE event = 'transaction' AND timestamp >= train_end - 30::BIGINT * 86400000
+        GROUP BY itemid ORDER BY count(*) DESC, itemid LIMIT 20),
+items AS (SELECT list(itemid ORDER BY r) AS items FROM (SELECT itemid, row_number() OVER () AS r FROM top)),
+cold AS (SELECT visitorid FROM tr GROUP BY 1 HAVING count(*) BETWEEN 1 AND 4)
+SELECT visitorid, items, true AS is_cold_start FROM cold, items;
+-- name: offer_baseline_metrics
+WITH e AS ({events}), w AS ({windows}),
+tr AS (SELECT e.* FROM e, w WHERE timestamp < train_end),
+te AS (SELECT e.* FROM e, w WHERE timestamp >= train_end AND timestamp < test_end),
+act AS (SELECT visitorid FROM tr GROUP BY 1 HAVING sum((event = 'view')::INT) >= 5 OR sum((event <> 'view')::INT) > 0),
+top AS (SELECT itemid, row_number() OVER (ORDER BY count(*) DESC, itemid) AS rank FROM tr WHERE event = 'transaction' GROUP BY itemid
+        ORDER BY count(*) DESC, itemid LIMIT 5),
+rel AS (SELECT DISTINCT visitorid, itemid FROM te WHERE event = 'transaction' AND visitorid IN (SELECT visitorid FROM act)),
+per AS (SELECT v.visitorid, v.nrel, count(top.itemid) AS hits, coalesce(sum(1 / log2(top.rank + 1)), 0) AS dcg
+        FROM (SELECT visitorid, count(*) AS nrel FROM rel GROUP BY 1) v
+        LEFT JOIN rel USING (visitorid) LEFT JOIN top ON top.itemid = rel.itemid GROUP BY 1, 2),
+m AS (SELECT *, (SELECT sum(1 / log2(p + 1)) FROM range(1, least(5, nrel) + 1) t(p)) AS idcg FROM per)
+SELECT count(*) AS n_visitors, avg(hits / 5) AS precision_at_5, avg(hits / nrel) AS recall_at_5,
+       avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate_at_5, avg(dcg / idcg) AS ndcg_at_5 FROM m;
+-- name: catalog_quadrants
+WITH e AS ({events}),
+c AS (SELECT itemid, sum((event = 'view')::INT) AS views, sum((event = 'transaction')::INT) AS transactions FROM e GROUP BY 1 HAVING sum((event = 'view')::INT) > 0),
+s AS ({item_property_snapshot}),
+j AS (SELECT c.*, transactions / views AS conversion, s.category_id FROM c LEFT JOIN s USING (itemid)),
+m AS (SELECT quantile_cont(views, 0.5) AS mv, quantile_cont(conversion, 0.5) AS mc FROM j)
+SELECT itemid, CAST(views AS BIGINT) AS views, CAST(transactions AS BIGINT) AS transactions, conversion, category_id,
+       CASE WHEN views >= mv AND conversion >= mc THEN 'Stars' WHEN views < mv AND conversion >= mc THEN 'Hidden Gems'
+            WHEN views >= mv AND conversion < mc THEN 'Browsers Picks' ELSE 'Dead Stock' END AS quadrant,
+       CAST(row_number() OVER (ORDER BY transactions DESC, itemid) AS INTEGER) AS txn_rank
+FROM j, m;

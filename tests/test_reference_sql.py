@@ -27,14 +27,17 @@ CASES = [
                                                     "churn_score_psi", "churn_clean_snapshot",
                                                     "charge_density_by_class", "churn_rate_by_segment",
                                                     "churn_two_way_grid", "subscriber_describe", "score_group_disparity",
-                                                    "representative_subscribers"]),
+                                                    "representative_subscribers", "churn_contact_economics",
+                                                    "churn_roc_points", "revenue_at_risk", "churn_drift_alerts"]),
     ("sendtime_reference", "ledgerlight.plans.sendtime", ["campaign_contract_checks", "engagement_funnel",
                                                           "best_observed_slot", "send_target_lookup"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline",
                                                     "media_parameter_hdi", "media_trend_fourier",
-                                                    "media_seasonal_profile", "media_split_comparison"]),
+                                                    "media_seasonal_profile", "media_split_comparison",
+                                                    "media_draw_diagnostics"]),
     ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
-                                                      "category_depth"]),
+                                                      "category_depth", "bestseller_fallback",
+                                                      "offer_baseline_metrics", "catalog_quadrants"]),
 ]
 
 
