@@ -245,3 +245,29 @@ SELECT p.model_name, p.scored_at, mean_score, high_share, churn_rate, brier, psi
        coalesce(abs(churn_rate - bc) * 100 > 5, false) AS outcome_shift, coalesce(psi.psi > 0.1, false) AS psi_warn,
        coalesce(psi.psi > 0.2, false) AS psi_alert, coalesce(brier - bb > 0.02, false) AS brier_alert
 FROM p JOIN b USING (model_name) LEFT JOIN psi USING (model_name, scored_at);
+-- name: churn_slice_metrics
+WITH s AS ({scored}), c AS ({churn_clean_snapshot}),
+r AS (SELECT upper(trim(customerID)) AS cid, any_value(Contract) AS Contract, any_value(InternetService) AS InternetService,
+             any_value(PaymentMethod) AS PaymentMethod FROM (SELECT DISTINCT * FROM read_parquet('{src}/telco_subscribers.parquet')) GROUP BY 1),
+j AS (SELECT s.model_name, s.score, s.churned, r.Contract, r.InternetService, r.PaymentMethod, c.tenure
+      FROM s JOIN c ON upper(trim(s.customer_id)) = c.customer_id JOIN r ON r.cid = c.customer_id),
+l AS (SELECT model_name, 'contract' AS dimension, Contract AS value, score, churned FROM j
+      UNION ALL SELECT model_name, 'internet_service', InternetService, score, churned FROM j
+      UNION ALL SELECT model_name, 'payment_method', PaymentMethod, score, churned FROM j
+      UNION ALL SELECT model_name, 'tenure_band', CASE WHEN tenure <= 12 THEN '0-12' WHEN tenure <= 24 THEN '13-24' WHEN tenure <= 36 THEN '25-36'
+                 WHEN tenure <= 48 THEN '37-48' WHEN tenure <= 60 THEN '49-60' WHEN tenure <= 72 THEN '61-72' END, score, churned FROM j),
+rk AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model_name, dimension, value, score) - 1) / 2.0 AS r
+       FROM l WINDOW w AS (PARTITION BY model_name, dimension, value ORDER BY score))
+SELECT model_name, dimension, value, count(*) AS n, avg(churned) AS churn_rate, avg(score) AS mean_score,
+       (sum(r) FILTER (WHERE churned = 1) - sum(churned) * (sum(churned) + 1) / 2.0) / nullif(sum(churned) * (count(*) - sum(churned)), 0) AS auc
+FROM rk GROUP BY 1, 2, 3 HAVING count(*) >= 20;
+-- name: churn_error_cohorts
+WITH s AS (SELECT * FROM ({scored}) WHERE model_name = 'churn_gbm'), c AS ({churn_clean_snapshot}),
+j AS (SELECT s.score, s.churned, c.contract_month_to_month AS m2m, c.internet_fiber_optic AS fib, c.payment_electronic_check AS ec,
+             c.tenure, c.monthly_charges FROM s JOIN c ON upper(trim(s.customer_id)) = c.customer_id),
+l AS (SELECT 'all' AS cohort, * FROM j UNION ALL SELECT 'missed', * FROM j WHERE churned = 1 AND score < 0.3
+      UNION ALL SELECT 'false_alarm', * FROM j WHERE churned = 0 AND score > 0.7),
+a AS (SELECT cohort, count(*) AS n, avg(m2m) AS share_month_to_month, avg(fib) AS share_fiber, avg(ec) AS share_electronic_check,
+             quantile_cont(tenure, 0.5) AS median_tenure, avg(monthly_charges) AS mean_monthly_charges, avg(score) AS mean_score FROM l GROUP BY 1)
+SELECT k.cohort, coalesce(n, 0) AS n, share_month_to_month, share_fiber, share_electronic_check, median_tenure, mean_monthly_charges, mean_score
+FROM (VALUES ('missed'), ('false_alarm'), ('all')) k(cohort) LEFT JOIN a USING (cohort);

@@ -60,3 +60,17 @@ p AS (SELECT market, param, channel, avg(v) AS W, var_samp(m) AS vm, max(L) AS L
 r AS (SELECT market, param, channel, CAST(n_chains AS INTEGER) AS n_chains,
              CASE WHEN W > 0 THEN sqrt(((L - 1) / L * W + L * vm / L) / W) END AS rhat FROM p)
 SELECT r.*, max(rhat) OVER (PARTITION BY market) AS market_max_rhat, coalesce(max(rhat) OVER (PARTITION BY market) < 1.05, false) AS passes FROM r;
+-- name: media_decay_profile
+WITH h AS (SELECT market, channel, hdi_low, hdi_high, mean FROM ({media_parameter_hdi}) WHERE param = 'alpha' AND prob = 0.94)
+SELECT market, channel, mean AS alpha_mean, hdi_low AS alpha_low, hdi_high AS alpha_high,
+       [power(mean, i) / (1 + mean + power(mean, 2) + power(mean, 3) + power(mean, 4) + power(mean, 5) + power(mean, 6)
+                          + power(mean, 7)) FOR i IN range(0, 8)] AS weights FROM h;
+-- name: media_plan_rebalance
+WITH l AS ({media_channels_long}),
+p AS (SELECT market, channel, floor(avg(coalesce(spend, 0.0)) + 0.5) AS old FROM l GROUP BY 1, 2),
+t AS (SELECT market, floor(1.5 * old + 0.5) - old AS d FROM p WHERE channel = 'tv'),
+o AS (SELECT market, sum(old) AS others FROM p WHERE channel <> 'tv' GROUP BY 1)
+SELECT p.market, p.channel, CAST(old AS BIGINT) AS old_spend,
+       CAST(CASE WHEN channel = 'tv' THEN old + d WHEN coalesce(others, 0) = 0 THEN old
+                 ELSE greatest(0.0, floor(old - d * old / others + 0.5)) END AS BIGINT) AS new_spend
+FROM p LEFT JOIN t USING (market) LEFT JOIN o USING (market);

@@ -68,3 +68,10 @@ SELECT itemid, CAST(views AS BIGINT) AS views, CAST(transactions AS BIGINT) AS t
             WHEN views >= mv AND conversion < mc THEN 'Browsers Picks' ELSE 'Dead Stock' END AS quadrant,
        CAST(row_number() OVER (ORDER BY transactions DESC, itemid) AS INTEGER) AS txn_rank
 FROM j, m;
+-- name: category_event_counts
+WITH e AS ({events}), s AS ({item_property_snapshot})
+SELECT s.category_id, sum((event = 'view')::INT) AS views, sum((event = 'addtocart')::INT) AS carts, sum((event = 'transaction')::INT) AS transactions,
+       count(DISTINCT e.itemid) AS n_items,
+       CASE WHEN sum((event = 'view')::INT) > 0 THEN sum((event = 'addtocart')::INT) / sum((event = 'view')::INT) ELSE 0.0 END AS cart_rate,
+       CASE WHEN sum((event = 'view')::INT) > 0 THEN sum((event = 'transaction')::INT) / sum((event = 'view')::INT) ELSE 0.0 END AS purchase_rate
+FROM e LEFT JOIN s USING (itemid) GROUP BY 1;

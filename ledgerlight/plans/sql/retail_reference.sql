@@ -253,3 +253,13 @@ r AS (SELECT 'null_customer' AS issue, count(*) AS n, sum(quantity * unit_price)
                 WHERE regexp_matches(stock_code, '^[A-Za-z]') AND NOT regexp_matches(stock_code, '^C[0-9]')
       UNION ALL SELECT 'duplicate_row', coalesce(sum(extra), 0), sum(extra * r) FROM dup)
 SELECT issue, CAST(n AS BIGINT) AS n_rows, n / total AS share, coalesce(rev, 0.0) AS revenue FROM r, t;
+-- name: value_histogram
+WITH v AS (SELECT log10(clv_12m) AS v FROM ({clv_labels}) WHERE clv_12m > 0),
+s AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS total FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(30, CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER) + 1) END AS bin, count(*) AS n
+      FROM v, s GROUP BY 1),
+g AS (SELECT k AS bin, lo, hi, total FROM s, range(1, 31) t(k))
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 30 AS lower,
+       CASE WHEN g.bin = 30 THEN hi ELSE lo + g.bin * (hi - lo) / 30 END AS upper, coalesce(n, 0) AS n,
+       CASE WHEN hi = lo THEN NULL ELSE coalesce(n, 0) / (total * (hi - lo) / 30) END AS density
+FROM g LEFT JOIN b USING (bin);

@@ -36,3 +36,12 @@ f AS ({send_time_customer_features})
 SELECT i.customer_id, CASE WHEN f.customer_id IS NULL THEN 'customer_not_found' WHEN f.frequency < 5 THEN 'insufficient_history' ELSE 'ok' END AS status,
        f.frequency, f.recency_days
 FROM ids i LEFT JOIN f USING (customer_id);
+-- name: slot_stability
+WITH s AS ({sends}),
+m AS (SELECT quantile_cont(epoch_us(send_datetime), 0.5) AS med FROM s),
+h AS (SELECT customer_id, CASE WHEN epoch_us(send_datetime) <= med THEN 'early' ELSE 'late' END AS half,
+             CAST(isodow(send_datetime) - 1 AS INTEGER) AS d, CAST(hour(send_datetime) AS INTEGER) AS hr, opened FROM s, m),
+p AS (SELECT customer_id, half, d, hr, avg(opened) AS rate FROM h GROUP BY 1, 2, 3, 4),
+b AS (SELECT customer_id, half, arg_max((d, hr), (rate, -hr, -d)) AS slot FROM p GROUP BY 1, 2),
+j AS (SELECT e.slot = l.slot AS same FROM b e JOIN b l ON e.customer_id = l.customer_id AND e.half = 'early' AND l.half = 'late')
+SELECT count(*) AS n_customers, count(*) FILTER (WHERE same) AS n_same, coalesce(count(*) FILTER (WHERE same) / nullif(count(*), 0), 0.0) AS stability FROM j;

@@ -20,7 +20,7 @@ CASES = [
                                                       "monthly_revenue_rollup", "acquisition_cohorts",
                                                       "spend_percentile_rank", "value_concentration",
                                                       "clv_label_summary", "value_box_stats", "retail_null_profile",
-                                                      "retail_quality_report"]),
+                                                      "retail_quality_report", "value_histogram"]),
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
                                                     "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
                                                     "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
@@ -28,16 +28,20 @@ CASES = [
                                                     "charge_density_by_class", "churn_rate_by_segment",
                                                     "churn_two_way_grid", "subscriber_describe", "score_group_disparity",
                                                     "representative_subscribers", "churn_contact_economics",
-                                                    "churn_roc_points", "revenue_at_risk", "churn_drift_alerts"]),
+                                                    "churn_roc_points", "revenue_at_risk", "churn_drift_alerts",
+                                                    "churn_slice_metrics", "churn_error_cohorts"]),
     ("sendtime_reference", "ledgerlight.plans.sendtime", ["campaign_contract_checks", "engagement_funnel",
-                                                          "best_observed_slot", "send_target_lookup"]),
+                                                          "best_observed_slot", "send_target_lookup",
+                                                          "slot_stability"]),
     ("media_reference", "ledgerlight.plans.media", ["media_channels_long", "media_spend_trendline",
                                                     "media_parameter_hdi", "media_trend_fourier",
                                                     "media_seasonal_profile", "media_split_comparison",
-                                                    "media_draw_diagnostics"]),
+                                                    "media_draw_diagnostics", "media_decay_profile",
+                                                    "media_plan_rebalance"]),
     ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
                                                       "category_depth", "bestseller_fallback",
-                                                      "offer_baseline_metrics", "catalog_quadrants"]),
+                                                      "offer_baseline_metrics", "catalog_quadrants",
+                                                      "category_event_counts"]),
 ]
 
 
@@ -49,7 +53,9 @@ def _compare(got: pd.DataFrame, exp: pd.DataFrame) -> None:
     g = got.sort_values(keys).reset_index(drop=True)
     e = exp[cols].sort_values(keys).reset_index(drop=True)
     for c in cols:
-        if pd.api.types.is_numeric_dtype(g[c]) and pd.api.types.is_numeric_dtype(e[c]):
+        if g[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any():
+            assert all(np.allclose(np.asarray(a, float), np.asarray(b, float), rtol=1e-9) for a, b in zip(g[c], e[c])), c
+        elif pd.api.types.is_numeric_dtype(g[c]) and pd.api.types.is_numeric_dtype(e[c]):
             assert np.allclose(g[c].astype(float), e[c].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), c
         else:
             assert (g[c].map(_norm) == e[c].map(_norm)).all(), c
