@@ -271,3 +271,16 @@ a AS (SELECT cohort, count(*) AS n, avg(m2m) AS share_month_to_month, avg(fib) A
              quantile_cont(tenure, 0.5) AS median_tenure, avg(monthly_charges) AS mean_monthly_charges, avg(score) AS mean_score FROM l GROUP BY 1)
 SELECT k.cohort, coalesce(n, 0) AS n, share_month_to_month, share_fiber, share_electronic_check, median_tenure, mean_monthly_charges, mean_score
 FROM (VALUES ('missed'), ('false_alarm'), ('all')) k(cohort) LEFT JOIN a USING (cohort);
+-- name: subscriber_id_validation
+SELECT raw_id, upper(trim(raw_id)) AS customer_id,
+       CASE WHEN regexp_full_match(upper(trim(raw_id)), '[0-9]{4}-[A-Z0-9]{5}') THEN 'ok' ELSE 'bad_format' END AS status,
+       upper(trim(raw_id)) IS DISTINCT FROM raw_id AS changed
+FROM (SELECT DISTINCT customerID AS raw_id FROM read_parquet('{src}/telco_subscribers.parquet'));
+-- name: churn_feature_correlations
+WITH s AS ({snapshot_dims}),
+f AS (SELECT tenure::DOUBLE AS tenure, monthly_charges, total_charges, num_services::DOUBLE AS num_services,
+             monthly_charges / (tenure + 1) AS monthly_per_tenure, monthly_charges * tenure - total_charges AS total_charges_gap,
+             churn::DOUBLE AS churn FROM s),
+l AS (UNPIVOT (SELECT row_number() OVER () AS rid, * FROM f) ON COLUMNS(* EXCLUDE (rid)) INTO NAME col VALUE v)
+SELECT a.col AS col_a, b.col AS col_b, CASE WHEN stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0 THEN corr(a.v, b.v) END AS r
+FROM l a JOIN l b USING (rid) GROUP BY 1, 2;

@@ -263,3 +263,15 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 30 AS lower
        CASE WHEN g.bin = 30 THEN hi ELSE lo + g.bin * (hi - lo) / 30 END AS upper, coalesce(n, 0) AS n,
        CASE WHEN hi = lo THEN NULL ELSE coalesce(n, 0) / (total * (hi - lo) / 30) END AS density
 FROM g LEFT JOIN b USING (bin);
+-- name: send_feature_medians
+WITH f AS ({send_time_customer_features})
+SELECT CAST(round_even(quantile_cont(modal_purchase_hour, 0.5), 0) AS INTEGER) AS modal_purchase_hour,
+       CAST(round_even(quantile_cont(modal_purchase_dow, 0.5), 0) AS INTEGER) AS modal_purchase_dow,
+       quantile_cont(purchase_hour_entropy, 0.5) AS purchase_hour_entropy, quantile_cont(avg_daily_txn_count, 0.5) AS avg_daily_txn_count,
+       CAST(round_even(quantile_cont(recency_days, 0.5), 0) AS INTEGER) AS recency_days,
+       CAST(round_even(quantile_cont(frequency, 0.5), 0) AS BIGINT) AS frequency, quantile_cont(monetary_total, 0.5) AS monetary_total,
+       CAST(round_even(quantile_cont(tenure_days, 0.5), 0) AS INTEGER) AS tenure_days,
+       CAST(round_even(quantile_cont(country_uk, 0.5), 0) AS INTEGER) AS country_uk,
+       CAST(round_even(quantile_cont(unique_products, 0.5), 0) AS BIGINT) AS unique_products,
+       quantile_cont(cancellation_rate, 0.5) AS cancellation_rate
+FROM f;

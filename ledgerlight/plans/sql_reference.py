@@ -47,7 +47,7 @@ def statement(group: str, name: str, src: str) -> str:
             if key == "src":
                 return src.rstrip("/")
             return fill(blocks[key])
-        return re.sub(r"\{(\w+)\}", sub, body)
+        return re.sub(r"\{([A-Za-z_]\w*)\}", sub, body)
 
     return fill(blocks[name])
 

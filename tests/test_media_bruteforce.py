@@ -43,3 +43,20 @@ def test_decomposition_matches_numpy(spark, sf001):
     merged = exp.merge(got, on=["market", "date_week", "component"], suffixes=("_e", "_g"))
     assert len(merged) == len(exp) == len(got)
     assert np.allclose(merged["contribution_e"], merged["contribution_g"], rtol=1e-9, atol=1e-6)
+
+
+def test_allocation_sums_to_budget_and_equalises_marginal_response(spark, sf001):
+    alloc = media.media_allocate_budget(spark, sf001).toPandas()
+    betas = media.media_effective_betas(spark, sf001).toPandas()
+    j = alloc.merge(betas, on=["market", "channel"])
+    for _, g in j.groupby("market"):
+        assert abs(g["optimal"].sum() - g["current"].sum()) <= 1e-6 * max(1.0, g["current"].sum())
+        m = np.where(g["max_spend"] > 0, g["max_spend"], 1.0)
+        x = g["optimal"] / m
+        marginal = g["beta_eff"] * g["lam"] / (m * (x + g["lam"]) ** 2)
+        funded = g["optimal"] > 1e-9 * g["current"].sum()
+        if funded.sum() > 1:
+            top = marginal[funded]
+            assert (top.max() - top.min()) <= 1e-4 * top.max()
+        if (~funded).any() and funded.any():
+            assert marginal[~funded].max() <= marginal[funded].min() * (1 + 1e-4)

@@ -20,7 +20,8 @@ CASES = [
                                                       "monthly_revenue_rollup", "acquisition_cohorts",
                                                       "spend_percentile_rank", "value_concentration",
                                                       "clv_label_summary", "value_box_stats", "retail_null_profile",
-                                                      "retail_quality_report", "value_histogram"]),
+                                                      "retail_quality_report", "value_histogram",
+                                                      "send_feature_medians"]),
     ("churn_reference", "ledgerlight.plans.churn", ["churn_threshold_metrics", "churn_model_comparison",
                                                     "churn_reliability", "churn_gain_curve", "churn_top_fraction_lift",
                                                     "churn_cost_threshold", "churn_rate_deciles", "churn_ks_separation",
@@ -29,7 +30,8 @@ CASES = [
                                                     "churn_two_way_grid", "subscriber_describe", "score_group_disparity",
                                                     "representative_subscribers", "churn_contact_economics",
                                                     "churn_roc_points", "revenue_at_risk", "churn_drift_alerts",
-                                                    "churn_slice_metrics", "churn_error_cohorts"]),
+                                                    "churn_slice_metrics", "churn_error_cohorts",
+                                                    "subscriber_id_validation", "churn_feature_correlations"]),
     ("sendtime_reference", "ledgerlight.plans.sendtime", ["campaign_contract_checks", "engagement_funnel",
                                                           "best_observed_slot", "send_target_lookup",
                                                           "slot_stability"]),
