@@ -114,7 +114,7 @@ def clv_behaviour_features(spark: SparkSession, src: str) -> DataFrame:
 def clv_feature_frame(spark: SparkSession, src: str) -> DataFrame:
     """The 22 observation-window features per customer (lazy)."""
     obs = observation_lines(spark, src).persist()
-    rfm = features.clv_rfm_features(obs)
+    rfm = features.clv_rfm_features(obs).persist()
     beh = features.clv_behaviour_features(obs).drop("cancellation_rate")
     scores = segments.rfm_scores(rfm)
     table = rfm.join(beh, "customer_id").join(scores, "customer_id") \
@@ -134,7 +134,8 @@ def clv_feature_table(spark: SparkSession, src: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, src: str) -> DataFrame:
-    return segments.rfm_scores(clv_rfm_features(spark, src))
+    # The features feed three ranked scans; keep them rather than recompute from raw lines.
+    return segments.rfm_scores(clv_rfm_features(spark, src).persist())
 
 
 def clv_value_tiers(spark: SparkSession, src: str) -> DataFrame:
@@ -167,7 +168,8 @@ def send_features_lazy(spark: SparkSession, src: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, src: str) -> DataFrame:
-    return segments.rfm_segments(send_features_lazy(spark, src))
+    # The features feed a quantile scan and a rank scan; keep them between the two.
+    return segments.rfm_segments(send_features_lazy(spark, src).persist())
 
 
 def rfm_segment_summary(spark: SparkSession, src: str) -> DataFrame:
