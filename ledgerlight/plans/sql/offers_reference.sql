@@ -75,3 +75,29 @@ SELECT s.category_id, sum((event = 'view')::INT) AS views, sum((event = 'addtoca
        CASE WHEN sum((event = 'view')::INT) > 0 THEN sum((event = 'addtocart')::INT) / sum((event = 'view')::INT) ELSE 0.0 END AS cart_rate,
        CASE WHEN sum((event = 'view')::INT) > 0 THEN sum((event = 'transaction')::INT) / sum((event = 'view')::INT) ELSE 0.0 END AS purchase_rate
 FROM e LEFT JOIN s USING (itemid) GROUP BY 1;
+-- name: offer_user_features
+WITH e AS ({events}), w AS ({windows}),
+tr AS (SELECT e.* FROM e, w WHERE timestamp < train_end),
+s AS ({item_property_snapshot}),
+fav AS (SELECT visitorid, arg_max(category_id, (n, -category_id)) AS cat FROM
+          (SELECT visitorid, category_id, count(*) AS n FROM tr JOIN s USING (itemid) WHERE event = 'view' AND category_id IS NOT NULL GROUP BY 1, 2)
+        GROUP BY 1),
+ses AS (SELECT visitorid, avg(n_viewed_items) AS a FROM ({clickstream_sessions}), w WHERE session_start < train_end GROUP BY 1)
+SELECT visitorid, sum((event = 'view')::INT)::BIGINT AS user_total_views, sum((event = 'addtocart')::INT)::BIGINT AS user_total_addtocarts,
+       sum((event = 'transaction')::INT)::BIGINT AS user_total_transactions,
+       CASE WHEN sum((event = 'view')::INT) > 0 THEN sum((event = 'transaction')::INT) / sum((event = 'view')::INT) ELSE 0.0 END AS user_transaction_rate,
+       (max(timestamp) - min(timestamp)) / 86400000 AS user_days_active, any_value(fav.cat) AS user_favorite_category,
+       (any_value(x.train_end) - max(timestamp)) / 3600000 AS user_recency_hours, any_value(ses.a) AS user_avg_session_items
+FROM (SELECT tr.*, w.train_end FROM tr, w) x LEFT JOIN fav USING (visitorid) LEFT JOIN ses USING (visitorid) GROUP BY visitorid;
+-- name: offer_item_features
+WITH e AS ({events}), w AS ({windows}),
+tr AS (SELECT e.* FROM e, w WHERE timestamp < train_end),
+s AS ({item_property_snapshot}),
+d AS (SELECT categoryid, depth FROM ({category_depth})),
+c AS (SELECT itemid, sum((event = 'view')::INT) AS v, sum((event = 'transaction')::INT) AS t,
+             max(CASE WHEN event = 'view' THEN timestamp END) AS lv FROM tr GROUP BY 1),
+items AS (SELECT itemid FROM c UNION SELECT itemid FROM s)
+SELECT i.itemid, coalesce(v, 0)::BIGINT AS item_total_views_global, coalesce(t, 0)::BIGINT AS item_total_transactions_global,
+       CASE WHEN coalesce(v, 0) > 0 THEN t / v ELSE 0.0 END AS item_conversion_rate, s.category_id AS item_category_id,
+       s.available AS item_is_available, d.depth AS item_category_depth, (w.train_end - lv) / 86400000 AS item_recency_days
+FROM items i LEFT JOIN c USING (itemid) LEFT JOIN s USING (itemid) LEFT JOIN d ON d.categoryid = s.category_id, w;

@@ -43,7 +43,8 @@ CASES = [
     ("offers_reference", "ledgerlight.plans.offers", ["clickstream_sessions", "item_property_snapshot",
                                                       "category_depth", "bestseller_fallback",
                                                       "offer_baseline_metrics", "catalog_quadrants",
-                                                      "category_event_counts"]),
+                                                      "category_event_counts", "offer_user_features",
+                                                      "offer_item_features"]),
 ]
 
 
