@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlight.llm.components import component_labels
 from ledgerlight.llm.scratch import written
-from ledgerlight.llm.words import shingle_sets
+from ledgerlight.llm.words import shingle_sets, text_slices
 
 BUCKET_BITS = 20
 BLOCK_SHINGLES = 4_000_000
@@ -32,7 +32,7 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
     """Documents per hash bucket of shingles, over all texts: a table of fixed size that orders shingles."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = shingle_sets(batch.column(0), words)
             if sets:
                 total += np.bincount(_buckets(np.concatenate(sets)), minlength=len(total))
@@ -50,7 +50,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
-        for batch in batches:
+        for batch in text_slices(batches):
             sizes, keys, groups, prefixes = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 n = len(shingles)
@@ -85,7 +85,7 @@ def _postings(groups: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = [x.tobytes() for x in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["member", "shingles"])
 

@@ -6,12 +6,31 @@ form feed and carriage return.  Only the letters A to Z are lower-cased.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SLICE_BYTES = 4_000_000
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``SLICE_BYTES`` of text, so that memory doesn't follow the batch size.
+
+    A longer text has a slice of its own.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        total = np.cumsum(sizes, dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            limit = (total[begin - 1] if begin else 0) + SLICE_BYTES
+            end = max(begin + 1, int(np.searchsorted(total, limit, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
