@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlight.llm.columns import once
 from ledgerlight.llm.scratch import written
 
 SHINGLE = 5
@@ -18,18 +19,13 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda x: x != "")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often an inner function reads it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _shingles(words: Column, step: int = 1) -> Column:
     """Hashes of the 5-word shingles that begin at every ``step``-th word."""
     def of(known: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(known) - SHINGLE, F.lit(step))
         hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(known, i + k) for k in range(SHINGLE))))
         return F.when(F.size(known) >= SHINGLE, hashes).otherwise(F.array().cast("array<bigint>"))
-    return _once(words, of)
+    return once(words, of)
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -38,7 +34,7 @@ def _fingerprint(shingles: Column) -> Column:
         votes = F.aggregate(known, F.lit(0), lambda n, x: n + F.when(
             F.shiftrightunsigned(x, b).bitwiseAND(F.lit(1)) == 1, 1).otherwise(-1))
         return F.when(votes > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-    return _once(shingles, lambda known: reduce(lambda x, y: x.bitwiseOR(y), (bit(known, b) for b in range(64))))
+    return once(shingles, lambda known: reduce(lambda x, y: x.bitwiseOR(y), (bit(known, b) for b in range(64))))
 
 
 def _blocks(radius: int) -> Column:

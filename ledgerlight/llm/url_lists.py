@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ledgerlight.llm.columns import once
+
 OPEN_END = "9999-12-31"
 
 
@@ -30,14 +32,19 @@ def list_intervals(changes: DataFrame) -> DataFrame:
 def url_keys(url: Column) -> Column:
     """List entries that cover a URL: every suffix of its host, and the host with every beginning of its path."""
     rest = F.regexp_replace(F.regexp_replace(F.trim(url), r"^(?i)[a-z][a-z0-9+.-]*://", ""), r"[?#].*$", "")
-    parts = F.split(rest, "/")
-    labels = F.split(F.regexp_replace(F.regexp_replace(F.lower(parts[0]), r"^.*@", ""), r"(:\d*|\.)$", ""), r"\.")
-    steps = F.filter(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda x: x != "")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+
+    def suffixes(labels: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    paths = F.transform(steps, lambda step, k: F.concat(
-        F.array_join(labels, "."), F.lit("/"), F.lower(F.array_join(F.slice(steps, 1, k + 1), "/"))))
-    return F.array_distinct(F.filter(F.concat(suffixes, paths), lambda x: x != ""))
+
+    def beginnings(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+
+    def keys(parts: Column) -> Column:
+        host = F.regexp_replace(F.regexp_replace(F.get(parts, 0), r"^.*@", ""), r"(:\d*|\.)$", "")
+        path = F.filter(F.slice(parts, 2, F.size(parts)), lambda x: x != "")
+        return F.concat(once(F.split(host, r"\."), suffixes), once(F.concat(F.array(host), path), beginnings))
+    return F.array_distinct(F.filter(once(F.split(F.lower(rest), "/"), keys), lambda x: x != ""))
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
