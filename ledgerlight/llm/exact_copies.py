@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlight.llm.scratch import written
-
 
 def copy_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Which document of every group of equal texts stays.
@@ -20,7 +18,7 @@ def copy_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     chosen = {"smallest": F.min, "largest": F.max}[keep]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "content_key", F.unhex(F.md5("text")))
-    rows = written(texts.select("doc_id", "content_key", F.sha2("text", 256).alias("text_sha256")), "contents")
+    rows = texts.select("doc_id", "content_key", F.sha2("text", 256).alias("text_sha256"))
     repeated = rows.groupBy("content_key").agg(F.count("*").alias("n")).where("n > 1").select("content_key")
     equal = texts.join(repeated, "content_key", "left_semi").groupBy("content_key", "text").agg(
         chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
