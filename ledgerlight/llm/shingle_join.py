@@ -22,6 +22,7 @@ from ledgerlight.llm.words import shingle_sets, text_slices
 
 BUCKET_BITS = 20
 BLOCK_SHINGLES = 4_000_000
+BROADCAST_IDS = 2_000_000
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
@@ -73,14 +74,12 @@ def _postings(groups: DataFrame) -> DataFrame:
     """One row per group and shingle of its prefix."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
-            lengths = [len(x) for x in prefixes]
+            prefixes = [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.int64), *prefixes])),
-                 pa.array(np.repeat(batch.column(0).to_numpy(), lengths)),
-                 pa.array(np.repeat(batch.column(1).to_numpy(), lengths))], ["shingle", "lead", "members"])
+                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(x) for x in prefixes]))], ["shingle", "lead"])
 
-    return groups.select("lead", "members", "prefix").mapInArrow(spread, "shingle long, lead long, members long")
+    return groups.select("lead", "prefix").mapInArrow(spread, "shingle long, lead long")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -118,22 +117,25 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(bundles: DataFrame, percent: int) -> DataFrame:
-    """Links inside each bundle; a large bundle is dealt out as pairs of blocks of bounded size."""
+def _dealt(bundles: DataFrame) -> DataFrame:
+    """Members of each bundle with more than one; a large bundle is dealt out as pairs of blocks of bounded size."""
     blocks = F.greatest(F.lit(1), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     sized = bundles.join(bundles.groupBy("bundle").agg(blocks.alias("blocks"), F.count("*").alias("rows"))
                          .where("rows > 1"), "bundle")
     own = F.pmod(F.hash("member"), F.col("blocks"))
-    dealt = sized.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "bundle", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "member", "shingles")
+    return sized.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "bundle", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "member")
 
+
+def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A spanning forest of the links inside each pair of blocks."""
     def verify(table: pa.Table) -> pa.Table:
         ids = table.column("member").to_pylist()
         pairs = linked_sets([np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()], percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()),
                          "b": pa.array([ids[k] for _, k in pairs], pa.int64())})
 
-    return dealt.groupBy("bundle", "x", "y").applyInArrow(verify, "a long, b long")
+    return dealt.join(sets, "member").groupBy("bundle", "x", "y").applyInArrow(verify, "a long, b long")
 
 
 def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -152,15 +154,17 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     prefixes = features.select("group_key", "doc_id", "prefix").join(
         groups.withColumn("doc_id", F.col("lead")), ["group_key", "doc_id"]).dropDuplicates(["group_key"])
     postings = _postings(prefixes)
-    firsts = postings.groupBy("shingle").agg(F.min("lead").alias("bundle"), F.sum("members").alias("sharing")).where(
-        "sharing > 1")
-    met = postings.join(firsts, "shingle").select("bundle", "lead").distinct()
-    bundles = written(met.join(groups, "lead").join(sets, "group_key").select(
-        "bundle", "member", "set_key", "n_shingles"), "bundles")
-    texts = docs.select(F.col("doc_id").alias("member"), "text").join(
-        bundles.select("member").distinct(), "member")
-    whole = _sets(texts, words)
-    links = _links(bundles.select("bundle", "member", "n_shingles").join(whole, "member"), percent)
+    firsts = postings.groupBy("shingle").agg(F.min("lead").alias("bundle"), F.count("*").alias("sharing")).where(
+        "sharing > 1").select("shingle", "bundle")
+    met = postings.join(firsts, "shingle").select("bundle", "lead").unionByName(
+        groups.where("members > 1").select(F.col("lead").alias("bundle"), "lead")).distinct()
+    dealt = written(_dealt(written(met.join(groups, "lead").join(sets, "group_key").select(
+        "bundle", "member", "n_shingles"), "bundles")), "dealt-bundles")
+    members = dealt.select("member").distinct()
+    if members.count() <= BROADCAST_IDS:
+        members = F.broadcast(members)
+    texts = docs.select(F.col("doc_id").alias("member"), "text").join(members, "member", "left_semi")
+    links = _links(dealt, _sets(texts, words), percent)
     labels = component_labels(links).withColumnRenamed("node", "member")
     members = sets.join(labels, "member", "left").select("set_key", F.coalesce("label", "member").alias("component"))
     return features.join(members, "set_key", "left").select(
