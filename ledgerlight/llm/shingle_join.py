@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlight.llm.components import component_labels
 from ledgerlight.llm.scratch import written
@@ -117,11 +117,19 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _dealt(bundles: DataFrame) -> DataFrame:
-    """Members of each bundle with more than one; a large bundle is dealt out as pairs of blocks of bounded size."""
+def _dealt(bundles: DataFrame, percent: int) -> DataFrame:
+    """Members that have another one of similar size in their bundle.
+
+    In order of size, the next or the one before is then similar too.  A large
+    bundle is dealt out as pairs of blocks of bounded size.
+    """
+    by_size = Window.partitionBy("bundle").orderBy("n_shingles")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    bundles = written(bundles.withColumn("smaller", smaller).withColumn("larger", larger).where(
+        f"100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger").drop("smaller", "larger"),
+        "bundles")
     blocks = F.greatest(F.lit(1), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sized = bundles.join(bundles.groupBy("bundle").agg(blocks.alias("blocks"), F.count("*").alias("rows"))
-                         .where("rows > 1"), "bundle")
+    sized = bundles.join(bundles.groupBy("bundle").agg(blocks.alias("blocks")), "bundle")
     own = F.pmod(F.hash("member"), F.col("blocks"))
     return sized.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "bundle", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "member")
@@ -158,8 +166,8 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "sharing > 1").select("shingle", "bundle")
     met = postings.join(firsts, "shingle").select("bundle", "lead").unionByName(
         groups.where("members > 1").select(F.col("lead").alias("bundle"), "lead")).distinct()
-    dealt = written(_dealt(written(met.join(groups, "lead").join(sets, "group_key").select(
-        "bundle", "member", "n_shingles"), "bundles")), "dealt-bundles")
+    dealt = written(_dealt(met.join(groups, "lead").join(sets, "group_key").select(
+        "bundle", "member", "n_shingles"), percent), "dealt-bundles")
     members = dealt.select("member").distinct()
     if members.count() <= BROADCAST_IDS:
         members = F.broadcast(members)
