@@ -45,6 +45,33 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
     return parts.map(lambda row: np.frombuffer(row[0], np.int64)).treeReduce(np.add, depth=3)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles per hash bucket, with two to four buckets for each shingle.
+
+    Two sets differ in at least as many shingles as their signatures in buckets.
+    """
+    depth = max(6, (2 * len(shingles)).bit_length())
+    return (np.bincount((shingles >> np.uint64(64 - depth)).astype(np.int64), minlength=1 << depth) & 1).astype(np.uint8)
+
+
+def may_link(sizes: np.ndarray, signatures: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have another one that sizes and signatures don't rule out; the sets come in order of size."""
+    found = np.zeros(len(sizes), bool)
+    depths = np.array([len(x) for x in signatures])
+    ends = np.searchsorted(sizes * percent, 100 * sizes, "right")
+    for depth in np.unique(depths):
+        rows = np.flatnonzero(depths == depth)
+        first = rows[0]
+        folded = np.stack([np.packbits(np.bitwise_xor.reduce(x.reshape(depth, -1), axis=1))
+                           for x in signatures[first:ends[rows[-1]]]])
+        for k in rows:
+            apart = np.bitwise_count(folded[k + 1 - first:ends[k] - first] ^ folded[k - first]).sum(axis=1, dtype=np.int64)
+            near = k + 1 + np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[k + 1:ends[k]] + sizes[k]))
+            found[near] = True
+            found[k] |= len(near) > 0
+    return found
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, digests of the set and of its group, and the prefix, rarest shingles first."""
     shared = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, words))
@@ -52,7 +79,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in text_slices(batches):
-            sizes, keys, groups, prefixes = [], [], [], []
+            sizes, keys, groups, prefixes, signatures = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 n = len(shingles)
                 order = np.argsort(counts[_buckets(shingles)], kind="stable")
@@ -61,13 +88,15 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 keys.append(hashlib.md5(shingles.tobytes()).digest())
                 groups.append(hashlib.md5(prefix + n.to_bytes(8, "little")).digest())
                 prefixes.append(prefix)
+                signatures.append(np.packbits(signature(shingles)).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(groups, pa.binary()), pa.array(prefixes, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix"])
+                 pa.array(groups, pa.binary()), pa.array(prefixes, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        features, "doc_id long, n_shingles long, set_key binary, group_key binary, prefix binary")
+        features, "doc_id long, n_shingles long, set_key binary, group_key binary, prefix binary, "
+        "signature binary")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -132,7 +161,19 @@ def _dealt(bundles: DataFrame, percent: int) -> DataFrame:
     sized = bundles.join(bundles.groupBy("bundle").agg(blocks.alias("blocks")), "bundle")
     own = F.pmod(F.hash("member"), F.col("blocks"))
     return sized.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "bundle", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "member")
+        "bundle", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "member", "n_shingles")
+
+
+def _promising(dealt: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Members that have another one in their pair of blocks that their signatures don't rule out."""
+    def choose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
+        bits = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8)) for x in table.column("signature")]
+        keep = may_link(table.column("n_shingles").to_numpy(), bits, percent)
+        return table.select(["bundle", "x", "y", "member"]).filter(pa.array(keep))
+
+    return dealt.join(signatures, "member").groupBy("bundle", "x", "y").applyInArrow(
+        choose, "bundle long, x int, y int, member long")
 
 
 def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,6 +209,9 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         groups.where("members > 1").select(F.col("lead").alias("bundle"), "lead")).distinct()
     dealt = written(_dealt(met.join(groups, "lead").join(sets, "group_key").select(
         "bundle", "member", "n_shingles"), percent), "dealt-bundles")
+    signatures = features.select(F.col("doc_id").alias("member"), "set_key", "signature").join(
+        sets, ["set_key", "member"]).dropDuplicates(["member", "set_key"]).select("member", "signature")
+    dealt = written(_promising(dealt, signatures, percent), "promising-members")
     members = dealt.select("member").distinct()
     if members.count() <= BROADCAST_IDS:
         members = F.broadcast(members)
