@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
