@@ -53,9 +53,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def joined(spans: str | Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    base = F.filter("spans", lambda x: x["kind"].isin(*secret_scan.BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in secret_scan.BASE_KINDS]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda x: x["kind"].isin(*kinds))
+    base = of(*secret_scan.BASE_KINDS)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
     return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(joined(base), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
 
