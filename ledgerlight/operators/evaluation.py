@@ -43,7 +43,7 @@ def auc_and_ap(df: DataFrame, group_by: Sequence[str], score: str = "score",
     totals = desc.groupBy(*group_by).agg(F.sum("pos").alias("_P"))
     ap = desc.join(totals, group_by, "inner")
     ap = ap.groupBy(*group_by).agg(
-        F.sum((F.col("pos") / F.col("_P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
+        F.sum(F.try_divide("pos", "_P") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
         .alias("_ap"), F.max("_P").alias("_P"))
     ap = ap.select(*group_by, F.when(F.col("_P") > 0, F.col("_ap")).alias("average_precision"))
     return auc.join(ap, group_by, "full")

@@ -47,11 +47,11 @@ FEATURES = ["senior_citizen", "partner", "dependents", "tenure", "phone_service"
             *[n for _, _, n in ONE_HOT], "has_family", "num_services", "monthly_per_tenure",
             "total_charges_gap", "is_month_to_month", "is_fiber_optic", "is_electronic_check"]
 
-ID_PATTERN = r"^[0-9]{4}-[A-Z0-9]{5}$"
+ID_PATTERN = r"^[0-9]{4}-[A-Z0-9]{5}\z"
 
 
 def normalise_id(col: F.Column) -> F.Column:
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"^\s+|\s+\z", ""))
 
 
 def _is(col: str, value: str) -> F.Column:

@@ -8,8 +8,7 @@ folder is created and registered, but only for a local master.
 
 from __future__ import annotations
 
-import os
-import re
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -48,5 +47,5 @@ def output_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's tables, keyed by the input folder it read."""
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", os.path.abspath(source)).strip("_")[-80:]
+    tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32]
     return f"{output_root(spark)}/{tag}/{job}"

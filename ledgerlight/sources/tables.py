@@ -60,7 +60,11 @@ def read_table(spark: SparkSession, base: str, name: str, with_file_order: bool
     With ``with_file_order`` the columns ``_file`` and ``_row`` give each
     row's file path and position in it; sorting by them is file order.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    path = table_path(base, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     if with_file_order:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
@@ -68,8 +72,7 @@ def read_table(spark: SparkSession, base: str, name: str, with_file_order: bool
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read one table as a stream of parquet files named ``<name>*.parquet`` in ``base``."""
+    """Read one table as a stream: the files, or the folders of files, named ``<name>*.parquet`` in ``base``."""
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(base))
+            .parquet(f"{base.rstrip('/')}/{name}*.parquet"))
