@@ -2,8 +2,8 @@
 
 Each job reads its table as a parquet file stream with an explicit
 schema, drops exact replays with Spark's de-duplication state (no
-watermark: a replay is dropped however late it arrives), and merges
-micro-batches into an upsert table through the idempotent sink.  The
+watermark: a replay is dropped however late it arrives), and adds each
+micro-batch's partial sums to a table through the idempotent sink.  The
 checkpoint lives below the session's job folder, so running a job again
 resumes from it and only new files are processed.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators import clickstream as cs
 from ledgerlight.session import job_dir
 from ledgerlight.sources.tables import read_stream
-from ledgerlight.streaming.sinks import append_batch, latest, merge_batch
+from ledgerlight.streaming.sinks import add_batch, append_batch, totals
 
 FLAGS = ["opened", "clicked", "purchased"]
 
@@ -32,30 +32,31 @@ def _binary(c: str) -> F.Column:
     return F.coalesce(F.col(c).isin(0, 1), F.lit(False))
 
 
+def _send_sums(df: DataFrame) -> DataFrame:
+    return df.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ["n_sends", "n_opened", "n_clicked",
+                                                                        "n_purchased"]])
+
+
 def run_send_log(spark: SparkSession, source_dir: str, out: str) -> None:
     """Process all available send-log files into the per-customer counts table."""
     stream = read_stream(spark, source_dir, "campaign_sends").dropDuplicates(["campaign_id"])
     valid = _binary("opened") & _binary("clicked") & _binary("purchased") \
         & (F.col("clicked") <= F.col("opened")) & (F.col("purchased") <= F.col("clicked"))
 
-    def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ["n_sends", "n_opened", "n_clicked",
-                                                                            "n_purchased"]])
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_valid", valid).persist()
         append_batch(tagged.where(~F.col("_valid")).drop("_valid"), batch_id, f"{out}/quarantine")
         counts = tagged.where(F.col("_valid")).groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("n_sends"), F.sum("opened").cast("long").alias("n_opened"),
             F.sum("clicked").cast("long").alias("n_clicked"), F.sum("purchased").cast("long").alias("n_purchased"))
-        merge_batch(counts, batch_id, f"{out}/counts", combine)
+        add_batch(counts, batch_id, f"{out}/counts", _send_sums)
         tagged.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint")
 
 
 def send_log_counts(spark: SparkSession, out: str) -> DataFrame:
-    counts = latest(spark, f"{out}/counts")
+    counts = totals(spark, f"{out}/counts", _send_sums)
     schema = "customer_id bigint, n_sends bigint, n_opened bigint, n_clicked bigint, n_purchased bigint"
     if counts is None:
         counts = spark.createDataFrame([], schema)
@@ -78,27 +79,28 @@ def _clean_events(stream: DataFrame) -> DataFrame:
         ["timestamp", "visitorid", "event", "itemid", "transactionid"])
 
 
+def _pair_sums(df: DataFrame) -> DataFrame:
+    return df.groupBy("visitorid", "itemid").agg(
+        F.sum("n_views").alias("n_views"), F.sum("n_carts").alias("n_carts"),
+        F.sum("n_transactions").alias("n_transactions"), F.max("last_ts").alias("last_ts"))
+
+
 def run_interactions(spark: SparkSession, source_dir: str, out: str) -> None:
     stream = _clean_events(read_stream(spark, source_dir, "site_events"))
 
-    def combine_pairs(df: DataFrame) -> DataFrame:
-        return df.groupBy("visitorid", "itemid").agg(
-            F.sum("n_views").alias("n_views"), F.sum("n_carts").alias("n_carts"),
-            F.sum("n_transactions").alias("n_transactions"), F.max("last_ts").alias("last_ts"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.groupBy("visitorid", "itemid").agg(
             F.count_if(F.col("event") == "view").alias("n_views"),
             F.count_if(F.col("event") == "addtocart").alias("n_carts"),
             F.count_if(F.col("event") == "transaction").alias("n_transactions"),
             F.max("timestamp").alias("last_ts"))
-        merge_batch(pairs, batch_id, f"{out}/interactions", combine_pairs)
+        add_batch(pairs, batch_id, f"{out}/interactions", _pair_sums)
 
     _run(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint")
 
 
 def interaction_weights(spark: SparkSession, out: str) -> DataFrame:
-    pairs = latest(spark, f"{out}/interactions")
+    pairs = totals(spark, f"{out}/interactions", _pair_sums)
     if pairs is None:
         return spark.createDataFrame([], "visitorid bigint, itemid bigint, n_views bigint, n_carts bigint, "
                                          "n_transactions bigint, weight bigint, last_ts bigint")
@@ -119,26 +121,27 @@ def clickstream_interactions_stream(spark: SparkSession, src: str) -> DataFrame:
     return interaction_weights(spark, out)
 
 
+def _visitor_day_sums(df: DataFrame) -> DataFrame:
+    return df.groupBy("itemid", "day", "visitorid").agg(
+        F.sum("views").alias("views"), F.sum("carts").alias("carts"), F.sum("transactions").alias("transactions"))
+
+
 def run_item_daily(spark: SparkSession, source_dir: str, out: str) -> None:
     stream = _clean_events(read_stream(spark, source_dir, "site_events")).withColumn(
         "day", cs.utc_day(F.col("timestamp")))
 
-    def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy("itemid", "day", "visitorid").agg(
-            F.sum("views").alias("views"), F.sum("carts").alias("carts"), F.sum("transactions").alias("transactions"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         per = batch.groupBy("itemid", "day", "visitorid").agg(
             F.count_if(F.col("event") == "view").alias("views"),
             F.count_if(F.col("event") == "addtocart").alias("carts"),
             F.count_if(F.col("event") == "transaction").alias("transactions"))
-        merge_batch(per, batch_id, f"{out}/item_day_visitor", combine)
+        add_batch(per, batch_id, f"{out}/item_day_visitor", _visitor_day_sums)
 
     _run(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint")
 
 
 def item_daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    rows = latest(spark, f"{out}/item_day_visitor")
+    rows = totals(spark, f"{out}/item_day_visitor", _visitor_day_sums)
     if rows is None:
         return spark.createDataFrame([], "itemid bigint, day date, views bigint, carts bigint, transactions bigint, "
                                          "visitors bigint")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlight.sources.tables import SCHEMAS
-from ledgerlight.streaming import jobs
+from ledgerlight.streaming import jobs, sinks
 
 
 def _sends(rows):
@@ -84,3 +84,16 @@ def test_clickstream_streams_equal_batch(spark, sf001, tmp_path):
          + 3 * F.count_if(F.col("event") == "transaction")).alias("weight"), F.max("timestamp").alias("last_ts"))
     assert sorted(tuple(r) for r in got2.select("visitorid", "itemid", "weight", "last_ts").collect()) == \
         sorted(tuple(r) for r in exp2.collect())
+
+
+def test_parts_are_stored_once_and_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    table = str(tmp_path / "sums")
+
+    def combine(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+    assert sinks.totals(spark, table, combine) is None
+    for batch in (0, 1, 1, 2, 2, 3):
+        sinks.add_batch(spark.createDataFrame([(1, 10 ** batch)], "k long, n long"), batch, table, combine)
+    assert [tuple(r) for r in sinks.totals(spark, table, combine).collect()] == [(1, 1111)]
+    assert sorted(x for x in os.listdir(table) if "=" in x) == ["batch=0", "batch=1", "batch=2", "batch=3", "upto=2"]
