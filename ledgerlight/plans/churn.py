@@ -8,6 +8,8 @@ repeats once, pooled over runs per model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,15 @@ def subscriber_id_validation(spark: SparkSession, src: str) -> DataFrame:
                       (~norm.eqNullSafe(F.col("raw_id"))).alias("changed"))
 
 
+def customer_search(spark: SparkSession, src: str, search_texts: Sequence[str] = ("77", "a1", "-z", "%")) -> DataFrame:
+    """Subscriber ids that contain each search text, ignoring case; every character stands for itself."""
+    ids = read_table(spark, src, "telco_subscribers").select(
+        sub.normalise_id(F.col("customerID")).alias("customer_id")).distinct()
+    texts = F.array(*(F.lit(x) for x in dict.fromkeys(search_texts))).cast("array<string>")
+    found = F.filter(texts, lambda x: F.contains(F.col("customer_id"), F.upper(x)))
+    return ids.select(F.explode(found).alias("search_text"), "customer_id")
+
+
 def _with_raw_dims(spark: SparkSession, src: str) -> DataFrame:
     """Feature rows joined to their raw Contract, InternetService and PaymentMethod."""
     raw = read_table(spark, src, "telco_subscribers").select(

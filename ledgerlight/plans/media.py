@@ -6,6 +6,7 @@ spend simulator and budget allocation, and the per-market model fit.
 from __future__ import annotations
 
 import json
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -548,7 +549,7 @@ def _fit_market(pdf: pd.DataFrame, replicates: int = 20) -> tuple[pd.DataFrame,
     forecast = pd.DataFrame({"market": pdf["market"][hold], "date_week": pdf["date_week"][hold],
                              "revenue": pdf["revenue"][hold].astype(float), "predicted_revenue": pred[hold]})
     reps = []
-    rng = np.random.default_rng(abs(hash(str(pdf["market"].iloc[0]))) % (2 ** 32))
+    rng = np.random.default_rng(zlib.crc32(str(pdf["market"].iloc[0]).encode()))
     k = int(fit_rows.sum())
     block = 8
     for rep in range(replicates):
@@ -631,7 +632,7 @@ def media_results_export(spark: SparkSession, src: str) -> DataFrame:
             F.collect_list(F.struct("channel", "current", "optimal", "change_pct", "action", "est_media",
                                     "lift_pct"))).alias("doc")),
     }
-    parts = [d.select("market", F.lit(name).alias("document"), F.to_json("doc").alias("body"))
+    parts = [d.select("market", F.lit(name).alias("document"), F.to_json("doc", {"ignoreNullFields": "false"}).alias("body"))
              for name, d in docs.items()]
     table = parts[0]
     for p in parts[1:]:

@@ -47,7 +47,8 @@ def merge_item_properties(spark: SparkSession, log: DataFrame, table_dir: str) -
     versions = []
     if fs.exists(jvm_path):
         versions = sorted(int(st.getPath().getName()[1:]) for st in fs.listStatus(jvm_path)
-                          if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit())
+                          if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()
+                          and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
     incoming = log.where(F.col("property").isin(cs.SNAPSHOT_PROPERTIES)).select("itemid", "property", "value",
                                                                               "timestamp")
     if versions:
@@ -180,6 +181,30 @@ def offer_item_features(spark: SparkSession, src: str) -> DataFrame:
                     ((F.col("train_end") - F.col("_lv")) / cs.DAY_MS).alias("item_recency_days"))
 
 
+def offer_pair_features(spark: SparkSession, src: str) -> DataFrame:
+    """What each visitor did with each item before the test window, for re-ranking and for carts left unbought."""
+    train, _, _ = _train_test(spark, src)
+
+    def last(event: str) -> F.Column:
+        return F.max(F.when(F.col("event") == event, F.col("timestamp")))
+    pairs = train.groupBy("visitorid", "itemid").agg(
+        F.count_if(F.col("event") == "view").alias("views"), F.count_if(F.col("event") == "addtocart").alias("carts"),
+        F.count_if(F.col("event") == "transaction").alias("sales"), last("addtocart").alias("carted_at"),
+        last("transaction").alias("bought_at")).join(
+        item_snapshot(spark, src).select("itemid", "category_id"), "itemid", "left")
+    by_category = pairs.where(F.col("category_id").isNotNull()).groupBy("visitorid", "category_id").agg(
+        F.sum("views").alias("seen"), F.sum("sales").alias("bought"))
+    favourite = by_category.where(F.col("seen") > 0).groupBy("visitorid").agg(
+        F.max_by("category_id", F.struct(F.col("seen"), -F.col("category_id"))).alias("favourite"))
+    affinity = F.when(F.col("seen") > 0, F.col("bought") / F.col("seen")).otherwise(0.0)
+    return pairs.join(by_category, ["visitorid", "category_id"], "left").join(favourite, "visitorid", "left").select(
+        "visitorid", "itemid", F.col("views").alias("user_item_views"), F.col("carts").alias("user_item_addtocarts"),
+        F.when(F.col("category_id").isNotNull(), affinity).alias("user_category_affinity"),
+        F.coalesce(F.col("category_id") == F.col("favourite"), F.lit(False)).cast("int").alias("category_match"),
+        F.coalesce(F.col("carted_at") > F.col("bought_at"), F.col("carted_at").isNotNull()).cast("int")
+        .alias("item_in_user_cart"))
+
+
 def bestsellers(train: DataFrame, k: int, last_days: int | None = None) -> DataFrame:
     """Top-k items by transaction events (ties by itemid), optionally in the last days of train."""
     rows = train.where(F.col("event") == "transaction")

@@ -15,7 +15,7 @@ from ledgerlight.operators import evaluation as ev, sendtime as st
 from ledgerlight.operators.features import SEND_FEATURES
 from ledgerlight.plans import retail
 from ledgerlight.session import job_dir
-from ledgerlight.sources.io import write_parquet
+from ledgerlight.sources.io import path_exists, write_parquet
 from ledgerlight.sources.tables import read_table
 
 
@@ -143,11 +143,6 @@ def _model_dir(spark: SparkSession, src: str) -> str:
     return job_dir(spark, "send_time_model", src)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def train_send_model(spark: SparkSession, src: str) -> DataFrame:
     """Split, fit, calibrate, evaluate and save; returns scored test sends."""
     out = _model_dir(spark, src)
@@ -191,7 +186,7 @@ def train_send_model(spark: SparkSession, src: str) -> DataFrame:
 def load_send_model(spark: SparkSession, src: str) -> tuple[PipelineModel, PipelineModel, DataFrame]:
     """The saved model, calibrator and scored test sends; trains them when missing."""
     out = _model_dir(spark, src)
-    if not (_fs_exists(spark, f"{out}/calibrator") and _fs_exists(spark, f"{out}/test_scored")):
+    if not (path_exists(spark, f"{out}/calibrator") and path_exists(spark, f"{out}/test_scored")):
         train_send_model(spark, src)
     return (PipelineModel.load(f"{out}/model"), PipelineModel.load(f"{out}/calibrator"),
             spark.read.parquet(f"{out}/test_scored"))

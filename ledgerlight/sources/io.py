@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _ordered(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
@@ -35,3 +35,9 @@ def write_json(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFra
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
      .json(path))
     return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whichever store the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
