@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.ordered import ordered_scan, with_group_size
-from ledgerlight.functions.quantiles import count_edges_below, exact_quantiles
+from ledgerlight.functions.quantiles import count_edges_below, exact_quantiles, quantile_row
 
 
 def score_table(df: DataFrame, group_by: Sequence[str], score: str = "score", label: str = "label",
@@ -249,3 +249,22 @@ def first_and_best(df: DataFrame, group_by: Sequence[str], value: str, order: st
     return out.withColumn("is_first_positive", F.coalesce(F.col(order) == F.col("_first"), F.lit(False))) \
         .withColumn("is_best", F.col(order) == F.col("_best")).drop("_first", "_best")
 
+
+def quantile_reliability(rows: DataFrame, score: str, label: str, bins: int = 10) -> DataFrame:
+    """Mean prediction against observed rate in equal-count bins, with the calibration error and Brier score.
+
+    Equal quantiles are merged, so equal scores share a bin; bins are numbered from the lowest score.
+    """
+    names = {f"_edge{k}": k / bins for k in range(bins + 1)}
+    edges = F.broadcast(quantile_row(rows, score, names))
+    raw = F.greatest(F.lit(1), count_edges_below(F.col(score), F.array(*names)))
+    per = rows.select(score, label).join(edges, how="inner").groupBy(raw.alias("_raw")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_p"), F.avg(label).alias("open_rate"),
+        F.sum(F.pow(F.col(score) - F.col(label), 2)).alias("_squares"))
+    # One row per bin.
+    everything = Window.partitionBy()
+    total = F.sum("n").over(everything)
+    return per.select(
+        F.row_number().over(Window.orderBy("_raw")).alias("bin"), "n", "mean_p", "open_rate",
+        (F.sum(F.col("n") * F.abs(F.col("mean_p") - F.col("open_rate"))).over(everything) / total).alias("ece"),
+        (F.sum("_squares").over(everything) / total).alias("brier"))

@@ -311,3 +311,8 @@ def customer_response_rate(spark: SparkSession, src: str) -> DataFrame:
                                                        F.sum("opened").cast("long").alias("n_opened"))
     return agg.select("customer_id", F.col("n_sends").cast("long"), "n_opened",
                       (F.col("n_opened") / F.col("n_sends")).alias("open_rate"))
+
+
+def send_calibration(spark: SparkSession, src: str) -> DataFrame:
+    """Predicted against observed open rates of the held-out sends in ten quantile bins."""
+    return ev.quantile_reliability(load_send_model(spark, src)[2], "p_open", "opened")

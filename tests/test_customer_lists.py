@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
+from ledgerlight.operators import evaluation
 from ledgerlight.plans import churn, clv_models, offers
 from ledgerlight.sources.tables import SCHEMAS, read_table
 
@@ -37,3 +39,14 @@ def test_pair_features_of_a_cart_left_unbought(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     found = sorted(tuple(r) for r in offers.offer_pair_features(spark, str(tmp_path)).collect())
     assert found == [(1, 10, 2, 1, 1 / 3, 1, 0), (1, 11, 1, 1, 1 / 3, 1, 1), (2, 12, 1, 0, None, 0, 0)]
+
+
+def test_reliability_bins_hold_equal_scores_together(spark):
+    rows = [(0.1, 0)] * 5 + [(0.2, 1), (0.3, 0), (0.4, 1), (0.9, 1), (0.9, 1)]
+    found = evaluation.quantile_reliability(spark.createDataFrame(rows, "p double, y int"), "p", "y").orderBy("bin").collect()
+    edges = np.unique(np.quantile([p for p, _ in rows], np.arange(11) / 10))
+    bins = [max(1, int((edges < p).sum())) for p, _ in rows]
+    assert [r.n for r in found] == [bins.count(b) for b in sorted(set(bins))]
+    assert [r.bin for r in found] == list(range(1, len(found) + 1))
+    assert found[0].brier == pytest.approx(sum((p - y) ** 2 for p, y in rows) / 10)
+    assert found[0].ece == pytest.approx(sum(r.n / 10 * abs(r.mean_p - r.open_rate) for r in found))
