@@ -255,12 +255,13 @@ def quantile_reliability(rows: DataFrame, score: str, label: str, bins: int = 10
 
     Equal quantiles are merged, so equal scores share a bin; bins are numbered from the lowest score.
     """
+    rows = rows.select(F.col(score).alias("_score"), F.col(label).alias("_label"))
     names = {f"_edge{k}": k / bins for k in range(bins + 1)}
-    edges = F.broadcast(quantile_row(rows, score, names))
-    raw = F.greatest(F.lit(1), count_edges_below(F.col(score), F.array(*names)))
-    per = rows.select(score, label).join(edges, how="inner").groupBy(raw.alias("_raw")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_p"), F.avg(label).alias("open_rate"),
-        F.sum(F.pow(F.col(score) - F.col(label), 2)).alias("_squares"))
+    edges = F.broadcast(quantile_row(rows, "_score", names))
+    raw = F.greatest(F.lit(1), count_edges_below(F.col("_score"), F.array(*names)))
+    per = rows.join(edges, how="inner").groupBy(raw.alias("_raw")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_score").alias("mean_p"), F.avg("_label").alias("open_rate"),
+        F.sum(F.pow(F.col("_score") - F.col("_label"), 2)).alias("_squares"))
     # One row per bin.
     everything = Window.partitionBy()
     total = F.sum("n").over(everything)
