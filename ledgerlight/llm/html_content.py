@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlight.llm.words import text_slices
+from ledgerlight.llm.words import bound_batches, text_slices
 
 #: Elements whose text stays in the line around them.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
@@ -163,6 +163,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     cost much as content; what lies next to content or in the same element tends
     to be content too.
     """
+    bound_batches(pages.sparkSession)
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             texts = [main_text(x) for x in batch.column(2).to_pylist()]

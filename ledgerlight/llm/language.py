@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlight.llm.scratch import written
-from ledgerlight.llm.words import text_slices
+from ledgerlight.llm.words import bound_batches, text_slices
 
 LANGUAGES = ("en", "de", "fr", "es")
 FEATURE_BITS = 16
@@ -99,6 +99,7 @@ def identify_languages(texts: DataFrame, languages: Sequence[str] = LANGUAGES, l
     probability and text_language.  Without letters, or below the probability
     ``least``, the language is ``und``.  Nulls are evidence of their own kind.
     """
+    bound_batches(texts.sparkSession)
     stated = F.lower(F.substring("declared", 1, 2))
     texts = texts.select("row_id", "text", F.when(stated.isin(*languages), stated).otherwise("").alias("declared"),
                          F.coalesce("suffix", F.lit("")).alias("suffix"), F.coalesce("host", F.lit("")).alias("host"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlight.llm import ngram_trie
 from ledgerlight.llm.scratch import scratch_folder
-from ledgerlight.llm.words import hashed_words, text_slices
+from ledgerlight.llm.words import bound_batches, hashed_words, text_slices
 
 END = np.uint64(0x5851F42D4C957F2D)
 ADDED = 0.1
@@ -89,6 +89,7 @@ def train(docs: DataFrame) -> NgramModel:
     bounded memory.  Shards are files in the session's shared folder.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     bits = max(0, (docs.rdd.getNumPartitions() - 1).bit_length())
     folder = scratch_folder(spark, "ngram-trie")
     store, path = fs.FileSystem.from_uri(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ledgerlight.llm.scratch import written
-from ledgerlight.llm.words import text_slices
+from ledgerlight.llm.words import bound_batches, text_slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -23,8 +24,12 @@ def read_ranks(spark: SparkSession, tokenizer_dir: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(f"{tokenizer_dir.rstrip('/')}/{RANKS}").first()["content"])
 
 
+@lru_cache(maxsize=1)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level encoder without special tokens: their strings in a text are ordinary text."""
+    """Byte-level encoder without special tokens: their strings in a text are ordinary text.
+
+    A worker keeps it for its next task.
+    """
     pairs = map(bytes.split, ranks.splitlines())
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
@@ -43,6 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_
     ids (unsigned little-endian 32-bit).  A null text counts as empty and is one
     piece holding the closing id; repeated rows are separate documents.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, tokenizer_dir))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +150,7 @@ def best_two_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     length only.  Every piece then finds its place by its rank among the pieces
     of its length, which comes from counts per task.
     """
+    bound_batches(pieces.sparkSession)
     pieces = written(_numbered(pieces), "pieces")
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))

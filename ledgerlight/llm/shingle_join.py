@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlight.llm.components import component_labels
 from ledgerlight.llm.scratch import written
-from ledgerlight.llm.words import shingle_sets, text_slices
+from ledgerlight.llm.words import bound_batches, shingle_sets, text_slices
 
 BUCKET_BITS = 20
 BLOCK_SHINGLES = 4_000_000
@@ -196,6 +196,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     nothing.  Rows that share a doc_id are each judged by their own text; a row
     without doc_id gets the component of documents with an equal set, or null.
     """
+    bound_batches(docs.sparkSession)
     features = written(_prefixes(docs, words, percent), "prefixes")
     sets = features.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "group_key", "n_shingles").agg(
         F.min("doc_id").alias("member"))

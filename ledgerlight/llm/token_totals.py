@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlight.llm.packing import encoder, read_ranks
-from ledgerlight.llm.words import text_slices
+from ledgerlight.llm.words import bound_batches, text_slices
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -23,6 +23,7 @@ def signed_counts(changes: DataFrame, tokenizer_dir: str, tokenizer: str) -> Dat
     (``update_before``) take away.  A null text has no tokens; null sources and
     languages are groups of their own.
     """
+    bound_batches(changes.sparkSession)
     shared = changes.sparkSession.sparkContext.broadcast(read_ranks(changes.sparkSession, tokenizer_dir))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,9 +12,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 1_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of about 4 MB, unless it names a size itself.
+
+    By default ten thousand texts travel at once, and each task keeps several copies of them.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
