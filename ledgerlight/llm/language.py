@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlight.llm import count_vectors
 from ledgerlight.llm.scratch import written
 from ledgerlight.llm.words import bound_batches, text_slices
 
@@ -47,12 +48,11 @@ def text_model(texts: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.nda
             for k, language in enumerate(languages):
                 features, _, _ = _trigrams(batch.column(0).filter(pa.array(declared == language)))
                 totals[k] += np.bincount(features, minlength=totals.shape[1])
-        yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()], pa.binary())], ["counts"])
+        yield from count_vectors.sliced(totals.ravel())
 
-    parts = texts.select("text", "declared").mapInArrow(count, "counts binary").rdd
     shape = (len(languages), 1 << FEATURE_BITS)
-    counts = parts.map(lambda row: np.frombuffer(row[0], np.int64)).treeReduce(np.add, depth=3).reshape(shape) \
-        if parts.getNumPartitions() else np.zeros(shape)
+    counts = count_vectors.summed(texts.select("text", "declared").mapInArrow(count, count_vectors.SCHEMA),
+                                  shape[0] * shape[1]).reshape(shape)
     return np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * shape[1]))
 
 
@@ -69,9 +69,12 @@ def _text_evidence(texts: DataFrame, model: np.ndarray, languages: Sequence[str]
             features, begins, ends = _trigrams(batch.column("text"))
             sizes = ends - begins
             scale = np.minimum(sizes, TRUSTED_LETTERS) / np.maximum(sizes, 1)
-            sums = [np.concatenate(([0.0], np.cumsum(row[features]))) for row in shared.value]
+            likelihoods = []
+            for row in shared.value:
+                sums = np.concatenate(([0.0], np.cumsum(row[features])))
+                likelihoods.append(pa.array((sums[ends] - sums[begins]) * scale))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(sizes), *(pa.array((x[ends] - x[begins]) * scale) for x in sums)],
+                [*batch.columns[1:], pa.array(sizes), *likelihoods],
                 [*batch.schema.names[1:], "letters", *(f"text_{x}" for x in languages)])
 
     return texts.select("text", "row_id", "declared", "suffix", "host").mapInArrow(

@@ -44,17 +44,19 @@ def cut_lengths(total: int, capacity: int) -> list[int]:
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Token ids of every whole text and a closing ``end_id``; only longer ones are cut.
 
-    Returns doc_id, piece, start (ids of the document before it), length and
-    ids (unsigned little-endian 32-bit).  A null text counts as empty and is one
+    Returns doc_id, piece, start (ids of the document before it), length, ids
+    (unsigned little-endian 32-bit), and the task with the piece's running number
+    among those of its length there.  A null text counts as empty and is one
     piece holding the closing id; repeated rows are separate documents.
     """
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, tokenizer_dir))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(shared.value)
+        encoding, task = encoder(shared.value), TaskContext.get().partitionId()
+        seen = [0] * (capacity + 1)
         for batch in text_slices(batches):
-            owners, pieces, starts, lengths, ids = [], [], [], [], []
+            owners, pieces, starts, lengths, ids, places = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 tokens = np.append(encoding.encode_to_numpy(text or ""), end_id).astype("<u4")
                 begin = 0
@@ -64,14 +66,17 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_
                     starts.append(begin)
                     lengths.append(length)
                     ids.append(tokens[begin:begin + length].tobytes())
+                    places.append(seen[length])
+                    seen[length] += 1
                     begin += length
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(pieces, pa.int32()),
-                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "piece", "start", "length", "ids"])
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()),
+                 pa.array([task] * len(places), pa.int64()), pa.array(places, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids", "task", "place"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, piece int, start long, length long, ids binary")
+        encode, "doc_id long, piece int, start long, length long, ids binary, task long, place long")
 
 
 def bin_patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
@@ -124,34 +129,16 @@ def _slots(patterns: list[tuple[int, list[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add the task and the running number of every piece among those of its length in the task."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, int] = {}
-        task = TaskContext.get().partitionId()
-        for batch in batches:
-            places = []
-            for length in batch.column("length").to_pylist():
-                places.append(seen.get(length, 0))
-                seen[length] = places[-1] + 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([task] * batch.num_rows, pa.int64()), pa.array(places, pa.int64())],
-                [*batch.schema.names, "task", "place"])
-
-    schema = T.StructType([*pieces.schema.fields, T.StructField("task", T.LongType()),
-                           T.StructField("place", T.LongType())])
-    return pieces.mapInArrow(number, schema)
-
-
 def best_two_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Give every piece a place: adds sequence_id and offset to a table with a length column.
+    """Give every piece a sequence_id and an offset there, in place of its task and number.
 
-    Lengths are from 1 to ``capacity``.  The driver sees the number of pieces per
-    length only.  Every piece then finds its place by its rank among the pieces
-    of its length, which comes from counts per task.
+    Takes all rows of ``token_pieces`` with the same ``capacity``; columns may
+    be added or left out.  The driver sees the number of pieces per length only.
+    Every piece then finds its place by its rank among the pieces of its length,
+    which comes from counts per task.
     """
     bound_batches(pieces.sparkSession)
-    pieces = written(_numbered(pieces), "pieces")
+    pieces = written(pieces, "pieces")
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     tasks = tasks.select("length", "task", F.coalesce(before, F.lit(0)).alias("before"))

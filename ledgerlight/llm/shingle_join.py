@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlight.llm import count_vectors
 from ledgerlight.llm.components import component_labels
 from ledgerlight.llm.scratch import written
 from ledgerlight.llm.words import bound_batches, shingle_sets, text_slices
@@ -37,12 +38,9 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
             sets = shingle_sets(batch.column(0), words)
             if sets:
                 total += np.bincount(_buckets(np.concatenate(sets)), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+        yield from count_vectors.sliced(total)
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd
-    if parts.getNumPartitions() == 0:
-        return np.zeros(1 << BUCKET_BITS, np.int64)
-    return parts.map(lambda row: np.frombuffer(row[0], np.int64)).treeReduce(np.add, depth=3)
+    return count_vectors.summed(docs.select("text").mapInArrow(count, count_vectors.SCHEMA), 1 << BUCKET_BITS)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
