@@ -90,7 +90,7 @@ def item_table(latest: DataFrame) -> DataFrame:
                        F.col("snapshot_ts").cast("long"))
 
 
-def category_levels(tree: DataFrame, max_depth: int = 1000) -> DataFrame:
+def category_levels(tree: DataFrame) -> DataFrame:
     """Depth, root, orphan flag and path of each category by level-wise expansion.
 
     Level 1 holds roots (no parent, or a parent missing from the table);
@@ -106,7 +106,7 @@ def category_levels(tree: DataFrame, max_depth: int = 1000) -> DataFrame:
         F.array(F.col("categoryid")).alias("path"))
     edges = tagged.where(F.col("_known")).select("categoryid", "parent")
     found = level
-    for _ in range(max_depth):
+    while True:
         parents = level.select(F.col("categoryid").alias("parent"), "depth", "root_id", "path")
         nxt = edges.join(parents, "parent").select(
             "categoryid", (F.col("depth") + 1).alias("depth"), "root_id",

@@ -9,6 +9,7 @@ aggregation of it instead of one pass per threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -183,9 +184,12 @@ def reliability(df: DataFrame, group_by: Sequence[str], bins: int = 10, score: s
                                           F.col("churn_rate").cast("double"), "ece")
 
 
-def ks_separation(df: DataFrame, group_by: Sequence[str], score: str = "score", label: str = "label",
-                  terms: int = 100) -> DataFrame:
-    """Two-sample KS statistic between classes, location and asymptotic p-value."""
+def ks_separation(df: DataFrame, group_by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Two-sample KS statistic between classes, location and asymptotic p-value.
+
+    The alternating series of the p-value converges slowly for a small statistic; below 1 its equal in
+    terms of the inverse is summed. Twenty terms are exact to double precision on either side.
+    """
     group_by = list(group_by)
     asc = score_table(df, group_by, score, label)
     tot = asc.groupBy(*group_by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
@@ -197,9 +201,12 @@ def ks_separation(df: DataFrame, group_by: Sequence[str], score: str = "score",
     means = df.groupBy(*group_by).agg(F.avg(F.when(F.col(label) == 1, F.col(score))).alias("mean_pos"),
                                       F.avg(F.when(F.col(label) == 0, F.col(score))).alias("mean_neg"))
     lam = F.sqrt(F.col("_P") * F.col("_N") / (F.col("_P") + F.col("_N"))) * F.col("ks")
-    series = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
-                         lambda acc, j: acc + F.pow(F.lit(-1.0), j - 1) * F.exp(-2.0 * j * j * lam * lam))
-    p = F.when(F.col("ks") == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series)))
+    terms = F.sequence(F.lit(1), F.lit(20))
+    large = 2 * F.aggregate(terms, F.lit(0.0),
+                            lambda acc, j: acc + F.pow(F.lit(-1.0), j - 1) * F.exp(-2.0 * j * j * lam * lam))
+    small = 1 - math.sqrt(2 * math.pi) / lam * F.aggregate(
+        terms, F.lit(0.0), lambda acc, j: acc + F.exp(-F.pow((2 * j - 1) * math.pi / lam, F.lit(2.0)) / 8))
+    p = F.when(F.col("ks") == 0, F.lit(1.0)).when(lam < 1, small).otherwise(F.greatest(F.lit(0.0), large))
     return at.join(means, group_by).select(*group_by, "ks", "ks_at", "mean_pos", "mean_neg", p.alias("p_value"))
 
 
