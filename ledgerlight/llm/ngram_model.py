@@ -55,7 +55,7 @@ def _counted(tokens: np.ndarray, bits: int) -> pa.RecordBatch:
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Words with counts and repeated (context, follower) pairs with counts of one shard."""
+    """Words with counts and (context, follower) pairs with counts of one shard."""
     def column(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
     contexts = np.repeat(column("words", np.uint64), column("kinds", np.uint32))
@@ -65,9 +65,7 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, ...]:
     fresh = np.concatenate(([True], contexts[1:] != contexts[:-1]))
     first = np.flatnonzero(fresh)
     pair = np.flatnonzero(fresh | np.concatenate(([True], followers[1:] != followers[:-1])))
-    sums = np.add.reduceat(times, pair)
-    kept = sums > 1
-    return contexts[first], np.add.reduceat(times, first), contexts[pair[kept]], followers[pair[kept]], sums[kept]
+    return contexts[first], np.add.reduceat(times, first), contexts[pair], followers[pair], np.add.reduceat(times, pair)
 
 
 @dataclass(frozen=True)
@@ -84,9 +82,8 @@ class NgramModel:
 def train(docs: DataFrame) -> NgramModel:
     """Count all words and word pairs of ``docs`` (column text) and store them as trie shards.
 
-    A pair seen once leaves its share to the words' own probability.  The number
-    of shards follows the number of input partitions, so that each is built in
-    bounded memory.  Shards are files in the session's shared folder.
+    The number of shards follows the number of input partitions, so that each is
+    built in bounded memory.  Shards are files in the session's shared folder.
     """
     spark = docs.sparkSession
     bound_batches(spark)

@@ -97,7 +97,7 @@ class Shard:
         return find(self.word_bits, self.word_zeros, self.word_low, bucket, _low(words, self.shard_bits + depth))
 
     def follower_share(self, ranks: np.ndarray, followers: np.ndarray) -> np.ndarray:
-        """Discounted share of each follower after its context, 0 where it was not kept."""
+        """Discounted share of each follower after its context, 0 where it never followed."""
         if not len(self.follower_low):
             return np.zeros(len(ranks))
         at = find(self.follower_bits, self.follower_zeros, self.follower_low, ranks, followers)

@@ -89,6 +89,14 @@ def test_scores_count_every_token(docs, none):
     assert ngram_model.score(docs, ngram_model.train(none)).count() == len(ROWS)
 
 
+def test_pairs_seen_once_count(spark):
+    rows = spark.createDataFrame([(1, "one two three four"), (2, "four three two one")], "doc_id long, text string")
+    scores = {r.doc_id: r for r in ngram_model.score(rows, ngram_model.train(rows.where("doc_id = 1"))).collect()}
+    alone = 1.1 / (5 + 0.1 * 6)
+    assert scores[1].score == pytest.approx(5 * math.log10(0.25 + 0.75 * alone), abs=1e-3)
+    assert scores[2].score == pytest.approx(5 * math.log10(0.75 * alone), abs=1e-3)
+
+
 def test_secrets_have_their_places(spark, tmp_path):
     # Made-up credentials.
     texts = ["😀 Token = 'abcdefghijkl' and AKIA" + "Z" * 14, "secret: short deadbeefdeadbeef", None, "token: password: abcdefghijkl"]
