@@ -21,12 +21,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template title head svg math iframe object select option textarea button".split())
 #: Elements that hold something other than the article.
-ASIDE = frozenset("nav footer header aside form menu dialog".split())
-#: Words in class, id or role that mark such parts.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget|complementary|contentinfo|dialog|search)(?:$|[\s_-]|\d)", re.I)
+ASIDE = frozenset("nav footer header aside menu dialog".split())
+#: Words in class, id or role of parts that are seldom the article's.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|newsletter|popup|promo\w*|replies|"
+    r"share|sharing|social|sponsor\w*|subscribe)(?:$|[\s_-]|\d)", re.I)
+#: Words that name such parts, but also wrappers and parts of the article.
+DOUBTFUL = re.compile(
+    r"(?:^|[\s_-])(footer|masthead|menu|modal|nav|navbar|navigation|notice|related|sidebar|widget|complementary|contentinfo|"
+    r"dialog|search)(?:$|[\s_-]|\d)", re.I)
+#: A heading's class; inside an article it is the article's own.
+HEADING = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-]|\d)", re.I)
+#: What a mark takes from the evidence for content.  Two neighbours in the same element outweigh a doubtful one.
+FOREIGN_COST, DOUBTFUL_COST = 6.0, 2.75
 SAME_PARENT, NEXT_TO = 0.5, 0.25
 
 
@@ -37,14 +44,33 @@ class Block:
     parent: int
     aside: bool
     article: bool
+    mark: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@dataclass
+class Mark:
+    """An element marked as something other than the article, or (without cost) an article that begins in one."""
+
+    outer: int
+    cost: float
+    plain: int = 0
+
+
+def _mark_cost(tag: str, names: str, article: bool) -> float:
+    if tag in ("html", "body", "article", "main"):
+        return 0.0
+    if tag == "form" or FOREIGN.search(names):
+        return FOREIGN_COST
+    return DOUBTFUL_COST * bool(DOUBTFUL.search(names) or not article and HEADING.search(names))
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
+        self.marks = [Mark(0, 0.0)]
         self.blocks: list[Block] = []
         self.links = self.numbered = 0
         self.fresh = True
@@ -60,12 +86,16 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li") and self.open[-1][0] == tag:
             self.open.pop()
-        _, _, aside, article, silent = self.open[-1]
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        _, _, aside, article, silent, mark = self.open[-1]
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        begins = tag == "main" or tag == "article" and not (mark and FOREIGN.search(names))
+        cost = _mark_cost(tag, names, article)
+        if cost or begins and mark:
+            self.marks.append(Mark(mark, cost))
+            mark = len(self.marks) - 1
         self.numbered += 1
-        self.open.append((tag, self.numbered, aside or (tag in ASIDE and not (tag == "header" and article)) or (
-            tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks))),
-            article or tag in ("article", "main"), silent or tag in SILENT))
+        self.open.append((tag, self.numbered, tag != "main" and (aside or tag in ASIDE and not (tag == "header" and article)),
+                          article or begins, silent or tag in SILENT, mark))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -78,26 +108,43 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, number, aside, article, silent = self.open[-1]
+        _, number, aside, article, silent, mark = self.open[-1]
         if silent:
             return
         if self.fresh:
             if data.isspace():
                 return
             parent = self.open[-2][1] if len(self.open) > 1 else number
-            self.blocks.append(Block(parent, aside, article))
+            self.blocks.append(Block(parent, aside, article, mark))
             self.fresh = False
         if self.blocks:
             self.blocks[-1].parts.append(data)
             self.blocks[-1].linked += len(data) * (self.links > 0)
 
 
-def content_cost(block: Block, length: int) -> float:
+def mark_costs(marks: list[Mark], blocks: list[tuple[Block, str]]) -> list[float]:
+    """What each mark, with those around it, takes from the evidence of the blocks inside.
+
+    An element that holds most of the page's text outside links is a wrapper
+    rather than an aside, so its mark counts less.
+    """
+    for block, text in blocks:
+        if not block.aside:
+            marks[block.mark].plain += max(0, len(text) - block.linked)
+    for mark in reversed(marks[1:]):
+        marks[mark.outer].plain += mark.plain
+    total, costs = max(1, marks[0].plain), [0.0]
+    for mark in marks[1:]:
+        costs.append(mark.cost and costs[mark.outer] + mark.cost * (1 - (mark.plain / total) ** 2))
+    return costs
+
+
+def content_cost(block: Block, length: int, marked: float) -> float:
     """Evidence that a block is content (positive) or boilerplate (negative)."""
     if block.aside:
         return -4.0
     density = block.linked / max(1, length)
-    return (3.0 if block.article else 0.5) + min(1.0, length / 200) - 2.0 * (density > 0.5)
+    return (3.0 if block.article else 0.5) + min(1.0, length / 200) - 2.0 * (density > 0.5) - marked
 
 
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -151,7 +198,8 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], k, SAME_PARENT))
         last[block.parent] = k
-    content = minimum_cut([content_cost(block, len(text)) for block, text in kept], edges)
+    marked = mark_costs(parser.marks, kept)
+    content = minimum_cut([content_cost(block, len(text), marked[block.mark]) for block, text in kept], edges)
     return "\n".join(text for (_, text), wanted in zip(kept, content) if wanted)
 
 
@@ -160,7 +208,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Takes page_id, url and html.  A null or empty page has an empty text.  Blocks
     of menus, headers, footers, sidebars, notices, adverts, forms and comments
-    cost much as content; what lies next to content or in the same element tends
+    cost much as content, unless their element wraps most of the page or an
+    article begins inside; what lies next to content or in the same element tends
     to be content too.
     """
     bound_batches(pages.sparkSession)

@@ -151,6 +151,20 @@ def test_main_text():
     assert html_content.main_text(None) == html_content.main_text("") == html_content.main_text("<<a <p") .replace("<<a <p", "") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<form id=aspnetForm><div class=menu><a href=/>Home</a></div><div><h1>Title</h1><p>{0}</p></div></form>", "Title\n{0}"),
+    ("<div class=has-sidebar><div><h1>Title</h1><p>{0}</p></div><div class=sidebar>Other</div></div>", "Title\n{0}"),
+    ("<article>{0}</article><form><article><h1>Title</h1><p>{0}</p></article></form>", "{0}\nTitle\n{0}"),
+    ("<article><header class=entry-header><h1>Title</h1></header><p>{0}</p></article>", "Title\n{0}"),
+    ("<div><p>{0}</p><p class=notice>{0}</p><p>{0}</p></div>", "{0}\n{0}\n{0}"),
+    ("<article><p>{0}</p><div class=ad>Buy</div><p>{0}</p><div id=comments><article class=comment>{0}</article></div></article>",
+     "{0}\n{0}"),
+])
+def test_marked_wrappers_keep_the_article(page, text):
+    line = " ".join(["A sentence of the article."] * 12)
+    assert html_content.main_text(page.format(line)) == text.format(line)
+
+
 def test_languages(spark, none, odd):
     rows = spark.read.parquet(f"{odd}/documents.parquet").select(
         F.monotonically_increasing_id().alias("row_id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
