@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +18,36 @@ from ledgerlight.llm.scratch import written
 from ledgerlight.llm.words import bound_batches, text_slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, SETTINGS = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
-def read_ranks(spark: SparkSession, tokenizer_dir: str) -> bytes:
-    """The vocabulary file, a list of byte strings and ranks of fixed size."""
-    return bytes(spark.read.format("binaryFile").load(f"{tokenizer_dir.rstrip('/')}/{RANKS}").first()["content"])
+class Vocabulary(NamedTuple):
+    """A list of byte strings and ranks of fixed size, and the special tokens with their ids."""
 
+    ranks: bytes
+    special: tuple[tuple[str, int], ...]
 
-@lru_cache(maxsize=1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level encoder without special tokens: their strings in a text are ordinary text.
 
-    A worker keeps it for its next task.
-    """
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
+def read_vocabulary(spark: SparkSession, tokenizer_dir: str) -> Vocabulary:
+    """The tokenizer's files as far as they decide about ids."""
+    ranks, settings = (bytes(spark.read.format("binaryFile").load(f"{tokenizer_dir.rstrip('/')}/{name}").first()["content"])
+                       for name in (RANKS, SETTINGS))
+    return Vocabulary(ranks, tuple((x["content"], x["id"]) for x in json.loads(settings)["added_tokens"]))
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """Byte-level encoder; a worker keeps it for its next task."""
+    pairs = map(bytes.split, vocabulary.ranks.splitlines())
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens=dict(vocabulary.special),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """Ids of a whole text; the string of a special token is that token."""
+    return encoding.encode_to_numpy(text or "", allowed_special="all")
+
+
 def cut_lengths(total: int, capacity: int) -> list[int]:
     """Piece lengths of a document: full pieces, with what is left over in front."""
     rest = total % capacity
@@ -50,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_
     piece holding the closing id; repeated rows are separate documents.
     """
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, tokenizer_dir))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, tokenizer_dir))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, task = encoder(shared.value), TaskContext.get().partitionId()
@@ -58,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_
         for batch in text_slices(batches):
             owners, pieces, starts, lengths, ids, places = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = np.append(encoding.encode_to_numpy(text or ""), end_id).astype("<u4")
+                tokens = np.append(token_ids(encoding, text), end_id).astype("<u4")
                 begin = 0
                 for piece, length in enumerate(cut_lengths(len(tokens), capacity)):
                     owners.append(row)

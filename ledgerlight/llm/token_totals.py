@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlight.llm.packing import encoder, read_ranks
+from ledgerlight.llm.packing import encoder, read_vocabulary, token_ids
 from ledgerlight.llm.words import bound_batches, text_slices
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -24,12 +24,12 @@ def signed_counts(changes: DataFrame, tokenizer_dir: str, tokenizer: str) -> Dat
     languages are groups of their own.
     """
     bound_batches(changes.sparkSession)
-    shared = changes.sparkSession.sparkContext.broadcast(read_ranks(changes.sparkSession, tokenizer_dir))
+    shared = changes.sparkSession.sparkContext.broadcast(read_vocabulary(changes.sparkSession, tokenizer_dir))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoder(shared.value)
         for batch in text_slices(batches):
-            tokens = [len(encoding.encode_to_numpy(x)) if x else 0 for x in batch.column(3).to_pylist()]
+            tokens = [len(token_ids(encoding, x)) for x in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())],
                                              ["source", "lang", "sign", "tokens"])
 

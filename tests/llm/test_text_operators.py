@@ -75,6 +75,19 @@ def test_pieces_round_trip_and_fill_sequences(docs, none):
     assert rows.sequence_id.nunique() == math.ceil(rows.length.sum() / 256)
 
 
+def test_special_tokens_in_a_text_are_single_ids(spark):
+    # Made-up texts that hold the tokenizer's own marker.
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n y <|endoftext"]
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {k: tokenizer.encode(text, add_special_tokens=False).ids for k, text in enumerate(texts)}
+    found = {r.doc_id: memoryview(r.ids).cast("I").tolist() for r in packing.token_pieces(rows, folder).collect()}
+    assert found == {k: [*ids, 0] for k, ids in expected.items()}
+    changes = rows.selectExpr("'insert' as change", "'a' as source", "'en' as lang", "text")
+    assert token_totals.signed_counts(changes, folder, "v1").first()["tokens"] == sum(map(len, expected.values()))
+
+
 def test_scores_count_every_token(docs, none):
     seen = docs.where("doc_id < 9")
     counts = Counter(w for _, t in ROWS[:8] for w in [*words(t), None])
