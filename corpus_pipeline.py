@@ -2,7 +2,7 @@
 
 A stage takes (spark, docs, source_dir).  Each but the last returns the documents
 that it keeps, with the columns that they came with.  Documents without an id
-can't be told apart by later stages and go in the first one.
+are judged like all others; among copies, one with an id is preferred.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from ledgerlight.llm.scratch import written
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add a key of the whole row, as an id may stand for several texts. Only equal rows share a key."""
+    """Add a key of the whole row, as an id may be missing or stand for several texts. Only equal rows share a key."""
     return docs.withColumn("row_key", F.xxhash64(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without letters."""
-    rows = _keyed(docs.where("doc_id is not null"))
+    rows = _keyed(docs)
     found = language.identify_languages(rows.select(
         F.col("row_key").alias("row_id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
         F.col("source").alias("host")))

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows whose ids are repeated."""
+"""Stages of the corpus pipeline on rows whose ids are repeated or missing."""
 
 import corpus_pipeline
 
@@ -11,7 +11,7 @@ def text(name, n=60):
 
 def kept(stage, spark, rows):
     found = stage(spark, spark.createDataFrame([(*row, "en", "web") for row in rows], COLUMNS), "")
-    return sorted((r.doc_id, r.text) for r in found.collect())
+    return sorted(((r.doc_id, r.text) for r in found.collect()), key=lambda x: (x[0] is not None, x))
 
 
 def test_one_row_of_each_text_stays(spark):
@@ -22,3 +22,14 @@ def test_one_row_of_each_text_stays(spark):
 def test_near_copies_go_without_other_texts_of_their_id(spark):
     rows = [(5, text("a")), (4, text("a") + " more"), (5, text("b")), (6, text("a") + " else")]
     assert kept(corpus_pipeline.without_near_copies, spark, rows) == [(4, text("a") + " more"), (5, text("b"))]
+
+
+def test_documents_without_id_are_judged_by_their_text(spark):
+    clean = "The weather was fine and they walked along the river until it was dark."
+    rows = [(None, clean), (None, "123 456"), (1, "123"), (2, clean + " Then it rained.")]
+    assert kept(corpus_pipeline.known_language, spark, rows) == [(None, clean), (2, rows[3][1])]
+    rows = [(None, text("a")), (None, text("a")), (None, text("b")), (7, text("b")), (None, text("b") + " more")]
+    assert kept(corpus_pipeline.without_copies, spark, rows) == [
+        (None, text("a")), (None, text("b") + " more"), (7, text("b"))]
+    rows = [(None, text("a")), (7, text("b")), (None, text("b") + " more")]
+    assert kept(corpus_pipeline.without_near_copies, spark, rows) == [(None, text("a")), (7, text("b"))]
