@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlight.llm import (decontamination, exact_copies, html_content, language, ngram_model, packing, secret_scan,
-                             shingle_join)
+from ledgerlight.llm import (collocations, decontamination, exact_copies, html_content, language, ngram_model, packing,
+                             secret_scan, shingle_join, whitening)
 from ledgerlight.llm.scratch import scratch_folder
 
 
@@ -75,3 +75,24 @@ def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def evaluation_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of the evaluation set."""
     return decontamination.contaminated(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the four directions of largest variance, one row for each direction.
+
+    ``deviation`` is null where the exact distance needs more than 64 bits;
+    ``exact_deviation`` has up to 38 digits.
+    """
+    vectors = whitening.whole_vectors(_table(spark, source_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained[:4])).cast("array<double>")
+    return whitening.whiten(vectors, model, 4).select(
+        "vec_id", "deviation", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"), F.col("deviation").alias("exact_deviation"))
