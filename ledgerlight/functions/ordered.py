@@ -3,8 +3,8 @@
 A window with no PARTITION BY, or partitioned by a key that holds a third
 of all rows, sends those rows to one task.  ``ordered_scan`` instead
 range-partitions on (group, order) keys so that even one huge group is
-spread over many tasks, scans each partition in sorted order with
-vectorised pandas, and then repairs the partition boundaries with a
+spread over many tasks, scans each partition in sorted order by
+Arrow batches, and then repairs the partition boundaries with a
 per-partition carry-in table whose size is bounded by the partition
 count (not by the data).  The scanned partitions are checkpointed first,
 so the carry-in table and the rows always come from the same partitioning,
@@ -20,6 +20,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +43,8 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def _same(a, b) -> bool:
-    a_null = a is None or (isinstance(a, float) and np.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and np.isnan(b)) or b is pd.NaT
+    a_null = a is None or (isinstance(a, float) and np.isnan(a))
+    b_null = b is None or (isinstance(b, float) and np.isnan(b))
     if a_null or b_null:
         return a_null and b_null
     return a == b
@@ -52,69 +54,55 @@ def _same_key(a: Sequence, b: Sequence) -> bool:
     return all(_same(x, y) for x, y in zip(a, b))
 
 
+def _changes(column: pa.Array, before: pa.Array | None) -> np.ndarray:
+    """Where a value differs from the one above it; nulls are equal, and so is not-a-number to them."""
+    previous = _shifted(column, before)
+    if pa.types.is_floating(column.type):
+        column, previous = (pc.if_else(pc.is_nan(x), pa.scalar(None, x.type), x) for x in (column, previous))
+    nulls = pc.xor(pc.is_null(column), pc.is_null(previous))
+    return pc.or_(nulls, pc.fill_null(pc.not_equal(column, previous), False)).to_numpy(zero_copy_only=False)
+
+
+def _shifted(column: pa.Array, before: pa.Array | None) -> pa.Array:
+    first = pa.nulls(1, column.type) if before is None else before
+    return pa.concat_arrays([first, column.slice(0, len(column) - 1)])
+
+
 def _scan_partition(group_by: list[str], lag: list[str], cumsum: list[str],
                     cum_integral: dict[str, bool]):
-    """Build the per-partition scanner used by ``mapInPandas``."""
+    """Build the per-partition scanner used by ``mapInArrow``; input columns pass through unchanged."""
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pid = TaskContext.get().partitionId()
-        state = None  # key, lgid, pos, sums, last values, seq
-        for pdf in batches:
-            n = len(pdf)
+        above: dict[str, pa.Array] = {}  # last value of each key and lag column
+        groups, place, rows, sums = -1, 0, 0, dict.fromkeys(cumsum, 0)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            pdf = pdf.reset_index(drop=True)
             new = np.zeros(n, dtype=bool)
             for c in group_by:
-                s = pdf[c]
-                prev = s.shift(1)
-                same = (s == prev) | (s.isna() & prev.isna())
-                new |= ~same.to_numpy(dtype=bool)
-            if state is None:
-                new[0] = True
-            else:
-                first_key = [pdf[c].iat[0] for c in group_by]
-                new[0] = not _same_key(first_key, state["key"])
-            if state is None:
-                lgid = np.cumsum(new) - 1
-                cont = np.zeros(n, dtype=bool)
-            else:
-                lgid = state["lgid"] + np.cumsum(new)
-                cont = lgid == state["lgid"]
-            groups = pd.Series(lgid)
-            pos = groups.groupby(lgid).cumcount().to_numpy() + 1
-            if state is not None:
-                pos[cont] += state["pos"]
-            out = pdf.copy()
-            out["_pid"] = np.int32(pid)
-            start = 0 if state is None else state["seq"]
-            out["_seq"] = np.arange(start, start + n, dtype=np.int64)
-            out["_lgid"] = lgid.astype(np.int64)
-            out["_pos"] = pos.astype(np.int64)
-            sums = {}
+                new |= _changes(batch.column(c), above.get(c))
+            new[0] |= rows == 0
+            local = groups + np.cumsum(new)
+            index = np.arange(n)
+            start = np.maximum.accumulate(np.where(new, index, -1))
+            continued = start < 0
+            position = np.where(continued, index + place, index - start) + 1
+            columns = {"_pid": pa.array(np.full(n, pid, np.int32)), "_seq": pa.array(index + rows),
+                       "_lgid": pa.array(local.astype(np.int64)), "_pos": pa.array(position.astype(np.int64))}
             for c in cumsum:
-                v = pdf[c].fillna(0)
-                v = v.astype(np.int64) if cum_integral[c] else v.astype(np.float64)
-                cs = v.groupby(lgid).cumsum().to_numpy()
-                if state is not None:
-                    cs[cont] += state["sums"][c]
-                out[f"cum_{c}"] = cs
-                sums[c] = cs[-1]
+                kind = np.int64 if cum_integral[c] else np.float64
+                values = batch.column(c).cast(pa.from_numpy_dtype(kind)).fill_null(0).to_numpy(zero_copy_only=False)
+                total = pd.Series(values).groupby(local).cumsum().to_numpy()
+                total = np.where(continued, total + sums[c], total)
+                columns[f"cum_{c}"], sums[c] = pa.array(total.astype(kind)), total[-1]
             for c in lag:
-                prev = pdf[c].shift(1).astype(object)
-                prev[new] = None
-                if state is not None and not new[0]:
-                    prev.iat[0] = state["last"][c]
-                out[f"prev_{c}"] = prev
-            state = {
-                "key": [pdf[c].iat[n - 1] for c in group_by],
-                "lgid": int(lgid[-1]),
-                "pos": int(pos[-1]),
-                "sums": sums,
-                "last": {c: pdf[c].iat[n - 1] for c in lag},
-                "seq": start + n,
-            }
-            yield out
+                previous = _shifted(batch.column(c), above.get(c))
+                columns[f"prev_{c}"] = pc.if_else(pa.array(new), pa.scalar(None, previous.type), previous)
+            above = {c: batch.column(c).slice(n - 1) for c in {*group_by, *lag}}
+            groups, place, rows = int(local[-1]), int(position[-1]), rows + n
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
 
     return scan
 
@@ -147,7 +135,7 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequ
     out_fields += [T.StructField(f"cum_{c}", T.LongType() if cum_integral[c] else T.DoubleType())
                    for c in cumsum]
     out_fields += [T.StructField(f"prev_{c}", fields[c].dataType) for c in lag]
-    scanned = ranged.mapInPandas(_scan_partition(group_by, lag, cumsum, cum_integral),
+    scanned = ranged.mapInArrow(_scan_partition(group_by, lag, cumsum, cum_integral),
                                  T.StructType(out_fields)).checkpoint(eager=True)
     source.unpersist()
 

@@ -43,3 +43,18 @@ def enforce(df: DataFrame, rules: dict[str, F.Column], unique: Sequence[str] = (
 
 def not_null(cols: Sequence[str]) -> dict[str, F.Column]:
     return {f"{c}_null": F.col(c).isNull() for c in cols}
+
+
+def missing_keys(rows: DataFrame, key: F.Column, others: DataFrame, other_key: F.Column) -> DataFrame:
+    """One row, ``violations``: rows whose key is not null and not among the other table's keys.
+
+    Keys are counted first, so that a frequent one is looked up once.
+    """
+    counts = rows.select(key.alias("_key")).where(F.col("_key").isNotNull()).groupBy("_key").agg(F.count("*").alias("_n"))
+    known = others.select(other_key.alias("_key")).distinct()
+    return counts.join(known, "_key", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
+
+
+def in_band(figure: F.Column, low: float = float("-inf"), high: float = float("inf"), above: bool = False) -> F.Column:
+    """Whether a count, mean or share lies from ``low`` to ``high``, or strictly above ``low``; a null does not."""
+    return F.coalesce((figure > low if above else figure >= low) & (figure <= high), F.lit(False))

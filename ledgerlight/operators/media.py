@@ -18,13 +18,6 @@ CONTROLS = ["newsletter_sends", "competitor_index", "event_flag"]
 TRAIN_WEEKS = 156
 LAGS = 8
 
-# Known decay (alpha) and half-saturation (lam) values planted in the test
-# generator, per channel; used to check parameter recovery.
-PLANTED = {
-    "alpha": {"tv": 0.7, "ooh": 0.5, "print": 0.3, "facebook": 0.2, "search": 0.1},
-    "lam": {"tv": 0.5, "ooh": 0.8, "print": 1.0, "facebook": 0.3, "search": 0.4},
-}
-
 
 def dedupe_weeks(weeks: DataFrame) -> DataFrame:
     """One row per (market, date_week); repeats are exact copies."""

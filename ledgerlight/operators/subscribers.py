@@ -107,6 +107,11 @@ def with_features(clean: DataFrame) -> DataFrame:
     return out.select("customer_id", *FEATURES, "churn")
 
 
+def decoded(source: str) -> F.Column:
+    """Category name of a source column from its one-hot levels, null when none is set."""
+    return F.coalesce(*[F.when(F.col(flag) == 1, F.lit(value)) for column, value, flag in ONE_HOT if column == source])
+
+
 def risk_tier(p: F.Column) -> F.Column:
     return (F.when(p > 0.6, "High Risk").when(p > 0.4, "Medium-High Risk")
             .when(p > 0.2, "Medium-Low Risk").otherwise("Low Risk"))

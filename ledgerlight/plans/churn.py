@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.ordered import ordered_scan
 from ledgerlight.functions.quantiles import quantile_row
-from ledgerlight.operators import contracts, evaluation as ev, subscribers as sub
+from ledgerlight.operators import contracts, evaluation as ev, feature_drift as drift, subscribers as sub
 from ledgerlight.session import job_dir
 from ledgerlight.sources.io import write_parquet
 from ledgerlight.sources.tables import read_table
@@ -341,6 +341,18 @@ def churn_drift_alerts(spark: SparkSession, src: str) -> DataFrame:
         flag(F.col("brier") - F.col("b.brier") > 0.02).alias("brier_alert"))
 
 
+def churn_feature_drift(spark: SparkSession, src: str) -> DataFrame:
+    """Features of each run's subscribers against those of the first run, whose bins are written."""
+    scores = read_table(spark, src, "churn_scores")
+    runs = scores.select("scored_at", sub.normalise_id(F.col("customer_id")).alias("customer_id")).distinct()
+    rows = _joined_snapshot(spark, src, runs).select("scored_at", "tenure", "MonthlyCharges", "Contract", "PaymentMethod")
+    first = scores.agg(F.min("scored_at").alias("first"))
+    population = rows.join(F.broadcast(first), F.col("scored_at") == F.col("first"))
+    baseline = write_parquet(drift.feature_baseline(population, ["tenure", "MonthlyCharges"], ["Contract", "PaymentMethod"]),
+                             f"{job_dir(spark, 'churn_feature_drift', src)}/baseline")
+    return drift.feature_drift(rows, "scored_at", baseline)
+
+
 def score_group_disparity(spark: SparkSession, src: str) -> DataFrame:
     rows = _joined_snapshot(spark, src, latest_gbm_run(spark, src))
     long_form = rows.select("score", F.explode(F.array(

@@ -213,10 +213,16 @@ def _normal_scores(x: np.ndarray) -> np.ndarray:
 
 
 def _ess_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Bulk and tail ESS (rank-normalised split chains) of one parameter's draws."""
-    wide = pdf.pivot_table(index="draw", columns="chain", values="value").dropna().to_numpy().T
-    half = wide.shape[1] // 2
-    split = np.vstack([wide[:, :half], wide[:, wide.shape[1] - half:]]) if half >= 2 else wide
+    """Bulk and tail ESS (rank-normalised split chains) of one parameter's draws.
+
+    Draws are lined up by their order in each chain.  Of chains with more draws than
+    the shortest, the middle ones are left out.
+    """
+    chains = [chain["value"].to_numpy() for _, chain in pdf.sort_values("draw").groupby("chain")]
+    shortest = min(map(len, chains))
+    half = shortest // 2
+    split = np.vstack([part for x in chains for part in (x[:half], x[len(x) - half:])] if half >= 2
+                      else [x[:shortest] for x in chains])
     bulk = _ess(_normal_scores(split))
     q05, q95 = np.quantile(split, [0.05, 0.95])
     tail = min(_ess((split <= q05).astype(float)), _ess((split >= q95).astype(float)))
@@ -236,20 +242,26 @@ def media_draw_diagnostics(spark: SparkSession, src: str) -> DataFrame:
                                           F.coalesce(F.col("market_max_rhat") < 1.05, F.lit(False)).alias("passes"))
 
 
-def media_parameter_recovery(spark: SparkSession, src: str) -> DataFrame:
-    """Does the 95% interval of each fitted decay and half-saturation cover its planted value?"""
-    truth = spark.createDataFrame([(p, c, float(v)) for p, cs in mm.PLANTED.items() for c, v in cs.items()],
-                                  "param string, channel string, true_value double")
-    d = _draws(spark, src).where(F.col("param").isin(list(mm.PLANTED)))
-    hdi = mm.hdi_bounds(d, ["market", "param", "channel"], "value", [0.95])
-    means = d.groupBy("market", "param", "channel").agg(F.avg("value").alias("mean"))
-    j = hdi.join(means, ["market", "param", "channel"]).join(F.broadcast(truth), ["param", "channel"])
+def parameter_recovery(draws: DataFrame, truth: DataFrame) -> DataFrame:
+    """Does the 95% interval of each fitted parameter cover its known value?
+
+    Takes draws (market, param, channel, value) and truth (param, channel, true_value).
+    """
+    keys = ["market", "param", "channel"]
+    known = draws.join(F.broadcast(truth), ["param", "channel"], "left_semi")
+    means = known.groupBy(*keys).agg(F.avg("value").alias("mean"))
+    j = mm.hdi_bounds(known, keys, "value", [0.95]).join(means, keys).join(F.broadcast(truth), ["param", "channel"])
     covered = F.col("true_value").between(F.col("hdi_low"), F.col("hdi_high"))
-    out = j.select("market", "param", "channel", "true_value", "mean", "hdi_low", "hdi_high", covered.alias("covered"))
+    out = j.select(*keys, "true_value", "mean", "hdi_low", "hdi_high", covered.alias("covered"))
     count = out.groupBy("market").agg(F.count_if("covered").alias("n_recovered"), F.count(F.lit(1)).alias("n_checked"))
     return out.join(count, "market")
 
 
+def fit_replicates(spark: SparkSession, src: str) -> DataFrame:
+    """The parameter replicates that ``media_mix_fit`` wrote for the tables of a folder."""
+    return spark.read.parquet(f"{job_dir(spark, 'media_mix_fit', src)}/replicates")
+
+
 def _betas(spark: SparkSession, src: str) -> DataFrame:
     """Effective betas, base and posterior means per market and channel."""
     scaled = _scaled(spark, src).persist()
@@ -472,13 +484,10 @@ def _adstock_np(x: np.ndarray, alpha: float) -> np.ndarray:
     return np.convolve(x, w)[: len(x)]
 
 
-def _design(pdf: pd.DataFrame, params: dict[str, tuple[float, float]], xs: dict[str, np.ndarray],
-            ctrl: np.ndarray) -> np.ndarray:
-    cols = [np.ones(len(pdf))]
-    for c in mm.CHANNELS:
-        a = _adstock_np(xs[c], params[c][0])
-        cols.append(a / (a + params[c][1]))
-    return np.column_stack(cols + [ctrl])
+def _saturated(x: np.ndarray) -> np.ndarray:
+    """Carried-over and saturated spend for every pair of decay and half-saturation on the grid."""
+    carried = np.column_stack([_adstock_np(x, alpha) for alpha in _ALPHAS])[:, :, None]
+    return (carried / (carried + _LAMS)).reshape(len(x), -1)
 
 
 def _nnls_media(X: np.ndarray, y: np.ndarray, ridge: float = 1e-6) -> np.ndarray:
@@ -496,7 +505,36 @@ def _nnls_media(X: np.ndarray, y: np.ndarray, ridge: float = 1e-6) -> np.ndarray
     return coef
 
 
-def _fit_market(pdf: pd.DataFrame, replicates: int = 20) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _fit_rows(media: list[np.ndarray], ctrl: np.ndarray, y: np.ndarray, weight: np.ndarray,
+              chosen: list[int], sweeps: int = 6) -> tuple[list[int], np.ndarray]:
+    """Grid places of each channel's decay and half-saturation, and all coefficients, for weighted weeks.
+
+    Channel by channel, the best place on the grid is the one whose column explains
+    most of what the other channels and the controls leave over, with an effect
+    that is not negative.
+    """
+    root = np.sqrt(weight)
+    chosen, coef = list(chosen), np.ones(1 + len(media) + ctrl.shape[1])
+    one = np.ones((len(y), 1))
+    for _ in range(sweeps):
+        before = list(chosen)
+        for j, grid in enumerate(media):
+            others = [media[k][:, chosen[k]] for k in range(len(media)) if k != j and coef[1 + k] > 0]
+            basis, _ = np.linalg.qr(np.column_stack([one, *others, ctrl]) * root[:, None])
+            rest = root * y - basis @ (basis.T @ (root * y))
+            column = root[:, None] * grid
+            column = column - basis @ (basis.T @ column)
+            size = (column**2).sum(axis=0)
+            gain = np.where(size > 1e-9, np.maximum(column.T @ rest, 0.0)**2 / np.maximum(size, 1e-9), 0.0)
+            chosen[j] = int(gain.argmax())
+            X = np.column_stack([one, *(media[k][:, chosen[k]] for k in range(len(media))), ctrl])
+            coef = _nnls_media(X * root[:, None], y * root)
+        if chosen == before:
+            break
+    return chosen, coef
+
+
+def _fit_market(pdf: pd.DataFrame, replicates: int = 100) -> tuple[pd.DataFrame, pd.DataFrame]:
     pdf = pdf.sort_values("i").reset_index(drop=True)
     train = (pdf["i"] < mm.TRAIN_WEEKS).to_numpy()
     present = pdf["present"].to_numpy(dtype=bool)
@@ -518,49 +556,26 @@ def _fit_market(pdf: pd.DataFrame, replicates: int = 20) -> tuple[pd.DataFrame,
     ctrl = np.column_stack([ctrl, i / max(n - 1, 1), np.sin(ang), np.cos(ang), np.sin(2 * ang), np.cos(2 * ang)])
     fit_rows = train & present
 
-    def sse(params):
-        X = _design(pdf, params, xs, ctrl)
-        coef = _nnls_media(X[fit_rows], y[fit_rows])
-        r = y[fit_rows] - X[fit_rows] @ coef
-        return float(r @ r), coef
-
-    def search(rows_weight: np.ndarray) -> tuple[dict, np.ndarray]:
-        params = {c: (0.3, 0.5) for c in mm.CHANNELS}
-        yw, best = y.copy(), None
-        for _ in range(2):
-            for c in mm.CHANNELS:
-                cands = []
-                for a in _ALPHAS:
-                    for lam in _LAMS:
-                        trial = dict(params)
-                        trial[c] = (float(a), float(lam))
-                        X = _design(pdf, trial, xs, ctrl)[fit_rows] * rows_weight[:, None]
-                        coef = _nnls_media(X, yw[fit_rows] * rows_weight)
-                        r = yw[fit_rows] * rows_weight - X @ coef
-                        cands.append((float(r @ r), float(a), float(lam), coef))
-                best = min(cands, key=lambda t: t[0])
-                params[c] = (best[1], best[2])
-        return params, best[3]
-
-    params, coef = search(np.ones(int(fit_rows.sum())))
-    X = _design(pdf, params, xs, ctrl)
+    media = [_saturated(xs[c]) for c in mm.CHANNELS]
+    rows = [grid[fit_rows] for grid in media]
+    k = int(fit_rows.sum())
+    chosen, coef = _fit_rows(rows, ctrl[fit_rows], y[fit_rows], np.ones(k), [0] * len(media))
+    X = np.column_stack([np.ones(len(y)), *(grid[:, place] for grid, place in zip(media, chosen)), ctrl])
     pred = X @ coef * ymax
     hold = (~train) & present
     forecast = pd.DataFrame({"market": pdf["market"][hold], "date_week": pdf["date_week"][hold],
                              "revenue": pdf["revenue"][hold].astype(float), "predicted_revenue": pred[hold]})
     reps = []
     rng = np.random.default_rng(zlib.crc32(str(pdf["market"].iloc[0]).encode()))
-    k = int(fit_rows.sum())
     block = 8
     for rep in range(replicates):
         starts = rng.integers(0, max(k - block, 1), size=int(np.ceil(k / block)))
         idx = np.concatenate([np.arange(s, s + block) for s in starts])[:k] % k
         weight = np.bincount(idx, minlength=k).astype(float)
-        Xf = X[fit_rows] * np.sqrt(weight)[:, None]
-        cf = _nnls_media(Xf, y[fit_rows] * np.sqrt(weight))
+        places, cf = _fit_rows(rows, ctrl[fit_rows], y[fit_rows], weight, chosen)
         for j, c in enumerate(mm.CHANNELS):
-            reps.append((rep, "alpha", c, params[c][0]))
-            reps.append((rep, "lam", c, params[c][1]))
+            reps.append((rep, "alpha", c, float(_ALPHAS[places[j] // len(_LAMS)])))
+            reps.append((rep, "lam", c, float(_LAMS[places[j] % len(_LAMS)])))
             reps.append((rep, "beta", c, float(cf[1 + j])))
         reps.append((rep, "intercept", None, float(cf[0])))
     draws = pd.DataFrame(reps, columns=["replicate", "param", "channel", "value"])
@@ -587,8 +602,8 @@ def media_mix_fit(spark: SparkSession, src: str) -> DataFrame:
     Each market's weekly series (a few hundred rows) is one pandas group;
     markets are fitted in parallel across the cluster.  Decay and
     half-saturation are searched per channel over a grid; the regression
-    has non-negative media effects.  Block-bootstrap replicates of the
-    effects are written as the model's draws.
+    has non-negative media effects.  Block-bootstrap replicates, which search
+    decay and half-saturation anew, are written as the model's draws.
     """
     out = job_dir(spark, "media_mix_fit", src)
     w = _weeks(spark, src)

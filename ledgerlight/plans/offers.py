@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.ordered import ordered_scan, rank_within
 from ledgerlight.functions.quantiles import quantile_row
-from ledgerlight.operators import clickstream as cs
+from ledgerlight.operators import clickstream as cs, item_neighbours
 from ledgerlight.session import job_dir
 from ledgerlight.sources.io import write_parquet
 from ledgerlight.sources.tables import read_table
@@ -107,6 +107,11 @@ def category_event_counts(spark: SparkSession, src: str) -> DataFrame:
                       rate("carts").alias("cart_rate"), rate("transactions").alias("purchase_rate"))
 
 
+def similar_items(spark: SparkSession, src: str) -> DataFrame:
+    """The ten items most alike to each item by the visitors they share."""
+    return item_neighbours.similar_items(events(spark, src))
+
+
 def daily_visitors_approx(spark: SparkSession, src: str) -> DataFrame:
     raw = read_table(spark, src, "site_events")
     agg = raw.groupBy(cs.utc_day(F.col("timestamp")).alias("day")).agg(

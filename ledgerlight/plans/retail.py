@@ -91,8 +91,14 @@ def clv_labels(spark: SparkSession, src: str) -> DataFrame:
     pred = write_parquet(lines.where(features.in_days(F.col("ts"), features.PREDICTION)),
                          f"{out}/prediction_lines", ["customer_id"])
     labels = write_parquet(features.clv_labels(obs.unionByName(pred)), f"{out}/labels", ["customer_id"])
-    bounds = obs.agg(F.max("ts").alias("o")).crossJoin(pred.agg(F.min("ts").alias("p")))
-    contracts.enforce(bounds, {"windows_overlap": F.col("o") >= F.col("p")})
+    bounds = obs.agg(F.min("ts").alias("o_first"), F.max("ts").alias("o")).crossJoin(
+        pred.agg(F.min("ts").alias("p"), F.max("ts").alias("p_last")))
+    contracts.enforce(bounds, {
+        "windows_overlap": F.col("o") >= F.col("p"),
+        "observation_out_of_bounds": ~(features.in_days(F.col("o_first"), features.OBSERVATION)
+                                       & features.in_days(F.col("o"), features.OBSERVATION)),
+        "prediction_out_of_bounds": ~(features.in_days(F.col("p"), features.PREDICTION)
+                                      & features.in_days(F.col("p_last"), features.PREDICTION))})
     contracts.enforce(labels, {
         "cold_start_mismatch": (F.col("is_cold_start") == 1) != (F.col("n_obs_purchases") < 2),
         "negative_label": F.col("clv_12m") < 0}, unique=["customer_id"])

@@ -47,3 +47,10 @@ def test_exact_quantiles_linear(spark):
     q = q.set_index(["g", "p"])["v"]
     assert q[(1, 0.25)] == 2.0 and q[(1, 0.5)] == 3.0 and abs(q[(1, 0.9)] - 61.6) < 1e-9
     assert q[(2, 0.5)] == 5.0 and q[(1, 1.0)] == 100.0
+
+
+def test_large_numbers_survive_beside_nulls(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(1, 1, big), (1, 2, None), (1, 3, big + 1), (None, 4, big + 2), (None, 5, None)], "g int, k int, v long")
+    out = ordered_scan(df, ["k"], ["g"], lag=["v"], num_partitions=2).orderBy("k").collect()
+    assert [(r.v, r.prev_v) for r in out] == [(big, None), (None, big), (big + 1, None), (big + 2, None), (None, big + 2)]
