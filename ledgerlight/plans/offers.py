@@ -237,8 +237,8 @@ def active_visitors(train: DataFrame) -> DataFrame:
     return per.where((F.col("_v") >= 5) | (F.col("_o") > 0)).select("visitorid")
 
 
-def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 5) -> DataFrame:
-    """Precision, recall, hit rate and NDCG at k of ranked lists against relevant items.
+def visitor_metrics(recs: DataFrame, relevant: DataFrame, k: int = 5) -> DataFrame:
+    """Precision, recall, hit and NDCG at k of each evaluated visitor's ranked list.
 
     ``recs``: (visitorid, rank, itemid); ``relevant``: (visitorid, itemid)
     distinct, for the visitors being evaluated.
@@ -249,14 +249,18 @@ def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 5) -> DataFra
                                               F.sum(1 / F.log2(F.col("rank") + 1)).alias("_dcg"))
     idcg = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(k), F.col("_rel"))), F.lit(0.0),
                        lambda acc, p: acc + 1 / F.log2(p + 1))
-    per = rel_n.join(per_hits, "visitorid", "left").select(
+    return rel_n.join(per_hits, "visitorid", "left").select(
         "visitorid", (F.coalesce("_hits", F.lit(0)) / k).alias("precision"),
         (F.coalesce("_hits", F.lit(0)) / F.col("_rel")).alias("recall"),
         (F.coalesce("_hits", F.lit(0)) > 0).cast("double").alias("hit"),
         (F.coalesce("_dcg", F.lit(0.0)) / idcg).alias("ndcg"))
-    return per.agg(F.count(F.lit(1)).cast("long").alias("n_visitors"), F.avg("precision").alias("precision_at_5"),
-                   F.avg("recall").alias("recall_at_5"), F.avg("hit").alias("hit_rate_at_5"),
-                   F.avg("ndcg").alias("ndcg_at_5"))
+
+
+def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 5) -> DataFrame:
+    """Means of ``visitor_metrics`` over all evaluated visitors."""
+    return visitor_metrics(recs, relevant, k).agg(
+        F.count(F.lit(1)).cast("long").alias("n_visitors"), F.avg("precision").alias("precision_at_5"),
+        F.avg("recall").alias("recall_at_5"), F.avg("hit").alias("hit_rate_at_5"), F.avg("ndcg").alias("ndcg_at_5"))
 
 
 def offer_baseline_metrics(spark: SparkSession, src: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerlight.functions.quantiles import quantile_row
 from ledgerlight.operators import evaluation as ev, sendtime as st
 from ledgerlight.operators.features import SEND_FEATURES
 from ledgerlight.plans import retail
-from ledgerlight.session import job_dir
+from ledgerlight.session import job_dir, model_dir
 from ledgerlight.sources.io import path_exists, write_parquet
 from ledgerlight.sources.tables import read_table
 
@@ -140,7 +140,7 @@ def send_time_event_features(spark: SparkSession, src: str) -> DataFrame:
 # --- model ------------------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, src: str) -> str:
-    return job_dir(spark, "send_time_model", src)
+    return model_dir(spark, "send_time_model", src)
 
 
 def train_send_model(spark: SparkSession, src: str) -> DataFrame:

@@ -49,3 +49,18 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's tables, keyed by the input folder it read."""
     tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32]
     return f"{output_root(spark)}/{tag}/{job}"
+
+
+def model_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for what one job learned from the input folder as it is now.
+
+    Names, sizes and times of the input files are part of the folder's name, so
+    that a model is never applied to data that changed after its training.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, found = [], store.listFiles(path, True)
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath().toUri().getPath()} {status.getLen()} {status.getModificationTime()}")
+    return f"{job_dir(spark, job, source)}/{hashlib.sha256(chr(10).join(sorted(files)).encode()).hexdigest()[:16]}"
