@@ -2,9 +2,8 @@
 and the open-probability model (boosted trees + isotonic calibration).
 
 The customer x slot grid is produced by exploding each customer row into
-its 168 weekly slots, so it is generated where the customer row lives and
-never shuffled as a whole; the top slots per customer come from a window
-over those 168 rows only.
+its 168 weekly slots.  It is scored and gathered again into one row per
+customer where it was made, and never shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.calibration import apply_calibration, fit_calibration
@@ -134,14 +133,26 @@ def best_slot(rows: DataFrame, keys: list[str], flag: str = "opened") -> DataFra
     return pick.select(*keys, "b.send_dow", "b.send_hour", "b.n_sends", "b.open_rate")
 
 
-def top_slots(grid_scored: DataFrame, k: int = 3) -> DataFrame:
-    """Top-k slots per customer by p_open; ties to the smaller weekday, then hour.
+def score_matrix(customers: DataFrame, model: PipelineModel, calibrator: PipelineModel) -> DataFrame:
+    """Open probability of all 168 slots in one row per customer: a matrix of 7 days by 24 hours.
 
-    The window covers one customer's 168 slot rows, a fixed bound.
+    Customers are dealt out by id before their slots are, so the slots of one
+    customer stay in one partition and are gathered without another shuffle.
     """
-    w = Window.partitionBy("customer_id").orderBy(F.col("p_open").desc(), F.col("send_dow"), F.col("send_hour"))
-    ranked = grid_scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    grid = slot_grid(customers.repartition("customer_id"))
+    scored = calibrate(calibrator, raw_probability(model, grid))
+    cells = scored.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("send_dow", "send_hour", "p_open")))["p_open"]
+                                              .alias("cells"))
+    return cells.select("customer_id", F.transform(F.sequence(F.lit(0), F.lit(6)), lambda day: F.slice(
+        F.col("cells"), day * 24 + 1, F.lit(24))).alias("matrix"))
+
+
+def top_slots(matrix: DataFrame, k: int = 3) -> DataFrame:
+    """Top-k slots of each customer's matrix by p_open; ties to the smaller weekday, then hour."""
+    slots = F.flatten(F.transform("matrix", lambda hours, day: F.transform(hours, lambda p, hour: F.struct(
+        (-p).alias("worst"), day.alias("send_dow"), hour.alias("send_hour"), p.alias("p_open")))))
+    best = matrix.select("customer_id", F.posexplode(F.slice(F.array_sort(slots), 1, k)).alias("place", "slot"))
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return ranked.select("customer_id", F.col("rank").cast("int"), "send_dow", "send_hour",
-                         F.element_at(names, F.col("send_dow") + 1).alias("day_name"), "p_open",
-                         F.bround(100 * F.col("p_open"), 0).cast("int").alias("score_pct"))
+    return best.select("customer_id", (F.col("place") + 1).cast("int").alias("rank"), "slot.send_dow", "slot.send_hour",
+                       F.element_at(names, F.col("slot.send_dow") + 1).alias("day_name"), "slot.p_open",
+                       F.bround(100 * F.col("slot.p_open"), 0).cast("int").alias("score_pct"))

@@ -2,10 +2,11 @@
 
 The trees are read from the saved model's node table (splits, leaf values
 and the training cover of each node), which is small and bounded by the
-model size, and shipped to the tasks with the function.  Each partition of
-feature rows is explained with the path-dependent exact algorithm of
-Lundberg, Erion and Lee (2018), where a missing feature follows both
-branches weighted by the training rows that went each way.  For Spark's
+model size.  As in the path-dependent method of Lundberg, Erion and Lee
+(2018), a missing feature follows both branches, weighted by the training
+rows that went each way.  What a leaf contributes then depends only on which
+of its conditions a row meets, so all cases are worked out once per leaf and
+looked up for whole columns of rows.  For Spark's
 boosted classifier the log-odds are twice the weighted sum of tree
 outputs, so contributions and base value are scaled by 2 x tree weight.
 """
@@ -13,6 +14,8 @@ outputs, so contributions and base value are scaled by 2 x tree weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import factorial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -64,55 +67,68 @@ def _expected(tree: dict, node: int = 0) -> float:
     return (tree["cover"][left] * _expected(tree, left) + tree["cover"][right] * _expected(tree, right)) / c
 
 
-def _extend(path: list[list[float]], pz: float, po: float, pi: int) -> list[list[float]]:
-    path = [list(e) for e in path]
-    depth = len(path)
-    path.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path: list[list[float]], i: int) -> list[list[float]]:
-    path = [list(e) for e in path]
-    last = len(path) - 1
-    n = path[last][3]
-    z, o = path[i][1], path[i][2]
-    for j in range(last - 1, -1, -1):
-        if o != 0:
-            t = path[j][3]
-            path[j][3] = n * (last + 1) / ((j + 1) * o)
-            n = t - path[j][3] * z * (last - j) / (last + 1)
-        else:
-            path[j][3] = path[j][3] * (last + 1) / (z * (last - j))
-    for j in range(i, last):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return path[:last]
-
-
-def _shap_tree(x: np.ndarray, tree: dict, phi: np.ndarray, scale: float) -> None:
-    left, right, feat, thr, val, cov = (tree["left"], tree["right"], tree["feature"], tree["threshold"],
-                                         tree["value"], tree["cover"])
-
-    def recurse(node: int, path, pz: float, po: float, pi: int) -> None:
-        path = _extend(path, pz, po, pi)
-        if left[node] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[int(path[i][0])] += scale * w * (path[i][2] - path[i][1]) * val[node]
-            return
-        d = int(feat[node])
-        hot, cold = (left[node], right[node]) if x[d] <= thr[node] else (right[node], left[node])
-        iz = io = 1.0
-        k = next((i for i in range(1, len(path)) if int(path[i][0]) == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * cov[hot] / cov[node], io, d)
-        recurse(cold, path, iz * cov[cold] / cov[node], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
+class Leaf(NamedTuple):
+    """What one leaf adds to a row's contributions.
+
+    A row meets or misses the leaf's condition on each of its features, ``low < x <=
+    high``.  ``shares`` has one row for each such combination, read as a binary
+    number, and one column for each feature.
+    """
+
+    features: list[int]
+    low: np.ndarray
+    high: np.ndarray
+    shares: np.ndarray
+
+
+def _shares(value: float, passing: np.ndarray) -> np.ndarray:
+    """Shapley values of a leaf's features for every combination of met conditions.
+
+    A known feature lets the leaf's value through if its condition is met, an unknown
+    one lets through the share ``passing`` of training rows that went this way.
+    """
+    m = len(passing)
+    numbers = np.arange(1 << m)
+    bits = (numbers[:, None] >> np.arange(m) & 1).astype(bool)
+    # through[met, known]: what is left of the value
+    through = np.where(bits[None, :, :], bits[:, None, :], passing).prod(axis=2) * value
+    out = np.zeros((1 << m, m))
+    for i in range(m):
+        without = numbers[~bits[:, i]]
+        size = bits[without].sum(axis=1)
+        weight = np.array([factorial(k) * factorial(m - k - 1) / factorial(m) for k in size])
+        out[:, i] = (through[:, without | 1 << i] - through[:, without]) @ weight
+    return out
+
+
+def leaves(tree: dict, scale: float = 1.0) -> list[Leaf]:
+    """All leaves of a tree whose conditions involve a feature, values multiplied by ``scale``."""
+    found = []
+    waiting: list[tuple[int, dict[int, tuple[float, float, float]]]] = [(0, {})]
+    while waiting:
+        node, path = waiting.pop()
+        if tree["left"][node] < 0:
+            if path:
+                low, high, passing = (np.array(x) for x in zip(*path.values()))
+                found.append(Leaf(list(path), low, high, _shares(scale * tree["value"][node], passing)))
+            continue
+        feature, cut = int(tree["feature"][node]), float(tree["threshold"][node])
+        low, high, passing = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree["left"][node], (low, min(high, cut))), (tree["right"][node], (max(low, cut), high))):
+            share = tree["cover"][child] / tree["cover"][node]
+            waiting.append((int(child), path | {feature: (*bounds, passing * share)}))
+    return found
+
+
+def contributions(rows: np.ndarray, table: list[Leaf]) -> np.ndarray:
+    """Contribution of every feature in every row, added up over all leaves, whole columns at a time."""
+    total = np.zeros(rows.shape)
+    for leaf in table:
+        values = rows[:, leaf.features]
+        # A missing value goes right, as in prediction.
+        met = (~(values <= leaf.low)) & ((values <= leaf.high) | np.isinf(leaf.high))
+        total[:, leaf.features] += leaf.shares[met @ (1 << np.arange(len(leaf.features)))]
+    return total
 
 
 def tree_attributions(spark: SparkSession, model_dir: str, feats: DataFrame, names: list[str],
@@ -124,16 +140,12 @@ def tree_attributions(spark: SparkSession, model_dir: str, feats: DataFrame, nam
                            T.StructField("value", T.DoubleType()), T.StructField("contribution", T.DoubleType()),
                            T.StructField("base_value", T.DoubleType())])
 
+    table = [leaf for t, w in zip(trees, weights) for leaf in leaves(t, 2.0 * w)]
+
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            xs = pdf[names].to_numpy(dtype=float)
-            rows = []
-            for r in range(len(pdf)):
-                phi = np.zeros(len(names))
-                for t, w in zip(trees, weights):
-                    _shap_tree(xs[r], t, phi, 2.0 * w)
-                for j, name in enumerate(names):
-                    rows.append((pdf[key].iat[r], name, xs[r, j], phi[j], base))
-            yield pd.DataFrame(rows, columns=[key, "feature", "value", "contribution", "base_value"])
+            rows = pdf[names].to_numpy(dtype=float)
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(names)), "feature": np.tile(names, len(pdf)),
+                                "value": rows.ravel(), "contribution": contributions(rows, table).ravel(), "base_value": base})
 
     return feats.select(key, *[F.col(c).cast("double") for c in names]).mapInPandas(explain, schema)

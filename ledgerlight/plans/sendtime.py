@@ -205,15 +205,10 @@ def _score_grid(spark: SparkSession, src: str, customers: DataFrame) -> DataFram
 def send_slot_recommendations(spark: SparkSession, src: str) -> DataFrame:
     """Top three of 168 slots per customer; also writes each customer's 7 x 24 matrix."""
     out = job_dir(spark, "send_slot_recommendations", src)
-    scored = _score_grid(spark, src, retail.send_features_lazy(spark, src))
-    scored = write_parquet(scored.select("customer_id", "send_dow", "send_hour", "p_open"), f"{out}/grid",
+    model, calibrator, _ = load_send_model(spark, src)
+    matrix = write_parquet(st.score_matrix(retail.send_features_lazy(spark, src), model, calibrator), f"{out}/matrix",
                            ["customer_id"])
-    matrix = scored.groupBy("customer_id").agg(F.array_sort(F.collect_list(
-        F.struct("send_dow", "send_hour", "p_open"))).alias("_cells")).select(
-        "customer_id", F.transform(F.sequence(F.lit(0), F.lit(6)), lambda d: F.transform(
-            F.slice(F.col("_cells"), d * 24 + 1, 24), lambda c: c["p_open"])).alias("matrix"))
-    write_parquet(matrix, f"{out}/matrix", ["customer_id"])
-    return write_parquet(st.top_slots(scored), f"{out}/top_slots", ["customer_id", "rank"])
+    return write_parquet(st.top_slots(matrix), f"{out}/top_slots", ["customer_id", "rank"])
 
 
 def _test_sends(spark: SparkSession, src: str) -> DataFrame:

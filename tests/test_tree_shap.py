@@ -1,4 +1,8 @@
 import random
+from itertools import combinations
+from math import factorial
+
+import numpy as np
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -6,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.tree_shap import tree_attributions
+from ledgerlight.operators.tree_shap import contributions, leaves, tree_attributions
 
 
 def test_contributions_add_up_to_log_odds(spark, tmp_path):
@@ -29,3 +33,31 @@ def test_contributions_add_up_to_log_odds(spark, tmp_path):
     assert worst < 1e-6
     unused = attr.where(F.col("feature") == "unused").agg(F.max(F.abs("contribution"))).first()[0]
     assert unused == 0.0
+
+
+def test_leaf_tables_match_all_subsets_of_features():
+    rng = np.random.default_rng(6)
+    tree = {k: np.full(31, -1) for k in ("left", "right", "feature")} | {
+        "value": rng.normal(size=31), "threshold": rng.normal(size=31), "cover": np.zeros(31)}
+    tree["cover"][0] = 1000
+    for node in range(15):  # splits repeat features along a path
+        tree["left"][node], tree["right"][node], tree["feature"][node] = 2 * node + 1, 2 * node + 2, rng.integers(3)
+        tree["cover"][2 * node + 1] = part = tree["cover"][node] * rng.uniform(0.2, 0.8)
+        tree["cover"][2 * node + 2] = tree["cover"][node] - part
+
+    def expected(x, known, node=0):
+        if tree["left"][node] < 0:
+            return tree["value"][node]
+        left, right, feature = tree["left"][node], tree["right"][node], tree["feature"][node]
+        if feature in known:
+            return expected(x, known, left if x[feature] <= tree["threshold"][node] else right)
+        return sum(tree["cover"][c] * expected(x, known, c) for c in (left, right)) / tree["cover"][node]
+
+    rows = rng.normal(size=(40, 4))
+    found = contributions(rows, leaves(tree))
+    for x, got in zip(rows, found):
+        for i in range(4):
+            others = [j for j in range(4) if j != i]
+            exact = sum(factorial(n) * factorial(3 - n) / factorial(4) * (expected(x, {*s, i}) - expected(x, set(s)))
+                        for n in range(4) for s in combinations(others, n))
+            assert abs(got[i] - exact) < 1e-9
