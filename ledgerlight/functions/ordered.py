@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ledgerlight.session import checkpoint_dir
 
+FEW_GROUPS = 10_000
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 
 
@@ -197,20 +198,32 @@ def rank_within(df: DataFrame, order_by: Sequence[str | Column], group_by: Seque
     return ordered_scan(df, order_by, group_by).withColumnRenamed("_pos", rank_col)
 
 
+def join_groups(df: DataFrame, groups: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per group to each row of its group; null is a group too.
+
+    Up to ``FEW_GROUPS`` groups are sent to all executors, so that a group with most
+    of the rows stays spread out; only more groups than that meet their rows by a shuffle.
+    """
+    checkpoint_dir(df.sparkSession)
+    groups = groups.checkpoint()
+    few = groups.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS
+    names = {c: f"_group{k}" for k, c in enumerate(group_by)}
+    renamed = groups.withColumnsRenamed(names)
+    cond = [df[c].eqNullSafe(renamed[name]) for c, name in names.items()]
+    return df.join(F.broadcast(renamed) if few else renamed, cond).drop(*names.values())
+
+
 def with_group_size(df: DataFrame, group_by: Sequence[str] = (), size_col: str = "_n") -> DataFrame:
-    """Attach the row count of each row's group via an aggregate and join.
+    """Attach the row count of each row's group.
 
     The aggregate is partial (map-side) so a hot group never lands in one
     task; the count table has one row per group.
     """
     group_by = list(group_by)
     if not group_by:
-        total = df.agg(F.count(F.lit(1)).alias(size_col)).withColumn("_one", F.lit(1))
-        return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
-    sizes = df.groupBy(*group_by).agg(F.count(F.lit(1)).alias(size_col))
-    cond = [df[c].eqNullSafe(sizes[c]) for c in group_by]
-    joined = df.join(sizes, cond, "inner")
-    return joined.select(df["*"], sizes[size_col])
+        total = df.agg(F.count(F.lit(1)).alias(size_col))
+        return df.join(F.broadcast(total), how="inner")
+    return join_groups(df, df.groupBy(*group_by).agg(F.count(F.lit(1)).alias(size_col)), group_by)
 
 
 def rank_bucket(rank: Column, n: Column, q: int) -> Column:

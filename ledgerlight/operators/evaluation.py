@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.ordered import ordered_scan, with_group_size
+from ledgerlight.functions.ordered import join_groups, ordered_scan, with_group_size
 from ledgerlight.functions.quantiles import count_edges_below, exact_quantiles, quantile_row
 
 
@@ -157,7 +157,7 @@ def decile_edges(df: DataFrame, group_by: Sequence[str], score: str = "score") -
 def rate_deciles(df: DataFrame, group_by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     group_by = list(group_by)
     edges = decile_edges(df, group_by, score)
-    tagged = df.join(edges, group_by).withColumn(
+    tagged = join_groups(df, edges, group_by).withColumn(
         "decile", (F.size(F.array_distinct("edges")) + 1 - count_edges_below(F.col(score), F.col("edges")))
         .cast("int"))
     rate = df.groupBy(*group_by).agg(F.avg(label).alias("_rate"))
@@ -214,7 +214,7 @@ def psi_against(df: DataFrame, group_by: Sequence[str], run: str, baseline_edges
                 score: str = "score", eps: float = 1e-8) -> DataFrame:
     """PSI of each run against baseline shares, bins = count of edges <= score (0..9)."""
     group_by = list(group_by)
-    tagged = df.join(baseline_edges, group_by).withColumn(
+    tagged = join_groups(df, baseline_edges, group_by).withColumn(
         "_bin", F.size(F.filter(F.col("edges"), lambda e: e <= F.col(score))))
     shares = tagged.groupBy(*group_by, run, "_bin").agg(F.count(F.lit(1)).alias("_c"))
     runs = shares.groupBy(*group_by, run).agg(F.sum("_c").alias("_n"))

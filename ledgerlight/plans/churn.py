@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.ordered import ordered_scan
+from ledgerlight.functions.ordered import join_groups, ordered_scan
 from ledgerlight.functions.quantiles import quantile_row
 from ledgerlight.operators import contracts, evaluation as ev, feature_drift as drift, subscribers as sub
 from ledgerlight.session import job_dir
@@ -253,7 +253,7 @@ def churn_ks_separation(spark: SparkSession, src: str) -> DataFrame:
 def _psi_table(spark: SparkSession, src: str) -> DataFrame:
     s = read_table(spark, src, "churn_scores").where(F.col("score").isNotNull()).distinct().persist()
     first = s.groupBy(*MODEL).agg(F.min("scored_at").alias("_base_run"))
-    base_rows = s.join(first, MODEL).where(F.col("scored_at") == F.col("_base_run"))
+    base_rows = join_groups(s, first, MODEL).where(F.col("scored_at") == F.col("_base_run"))
     edges = ev.decile_edges(base_rows, MODEL).join(first, MODEL)
     return ev.psi_against(s, MODEL, "scored_at", edges)
 
