@@ -3,8 +3,10 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,7 +171,17 @@ def test_main_text():
     ("<div class=has-sidebar><div><h1>Title</h1><p>{0}</p></div><div class=sidebar>Other</div></div>", "Title\n{0}"),
     ("<article>{0}</article><form><article><h1>Title</h1><p>{0}</p></article></form>", "{0}\nTitle\n{0}"),
     ("<article><header class=entry-header><h1>Title</h1></header><p>{0}</p></article>", "Title\n{0}"),
-    ("<div><p>{0}</p><p class=notice>{0}</p><p>{0}</p></div>", "{0}\n{0}\n{0}"),
+    ("<div><p>{0}</p><p class=notice>{0}</p><p>{0}</p></div>", "{0}\n{0}"),
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>{0}</p>", "{0}"),
+    ("<html><head><title>T</title><p>{0}</p>", "{0}"),
+    *((f"<main><p>{{0}}</p><div class={name}>Some other lines</div><p>{{0}}</p></main>", "{0}\n{0}")
+      for name in "sidebar menu navbar related widget notice modal search footer".split()),
+    ("<main class=has-sidebar><div class='elementor-widget'><p>{0}</p></div></main>", "{0}"),
+    ("<article><p>{0}</p></article><ol class=commentlist><li>{0}</li></ol>", "{0}"),
+    ("<article><p>{0} Press <button>OK</button> now.</p><div><button>Share</button> <button>Like</button></div></article>",
+     "{0} Press OK now."),
+    ("<p>{0} So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds.</p>",
+     "{0} So x=2 holds."),
     ("<article><p>{0}</p><div class=ad>Buy</div><p>{0}</p><div id=comments><article class=comment>{0}</article></div></article>",
      "{0}\n{0}"),
 ])
@@ -178,6 +190,34 @@ def test_marked_wrappers_keep_the_article(page, text):
     assert html_content.main_text(page.format(line)) == text.format(line)
 
 
+def cheapest_cut(costs, edges):
+    """Cost of the best split, tried in all ways."""
+    def cost(content):
+        return (sum(-c for c, inside in zip(costs, content) if inside and c < 0) + sum(c for c, inside in zip(costs, content) if not inside and c > 0)
+                + sum(w for a, b, w in edges if content[a] != content[b]))
+    return cost, min(cost([k >> i & 1 for i in range(len(costs))]) for k in range(1 << len(costs)))
+
+
+def test_cut_is_the_cheapest_of_all():
+    random = Random(8)
+    for _ in range(200):
+        n = random.randrange(1, 9)
+        costs = [random.uniform(-3, 3) for _ in range(n)]
+        edges = [(a, b, random.choice((0.25, 0.5, 1.5))) for a in range(n) for b in range(a) if random.random() < 0.5]
+        cost, least = cheapest_cut(costs, edges)
+        assert cost(html_content.minimum_cut(costs, edges)) == pytest.approx(least)
+
+
+def test_long_pages_and_empty_tables(spark):
+    line = "A sentence of the article. " * 12
+    page = f"<article>{'<p>' + line + '</p><div class=menu><a href=/>x</a></div>' * 1 }</article>" * 10_000
+    begin = time.monotonic()
+    assert html_content.main_text(page) == "\n".join([line.strip()] * 10_000)
+    assert time.monotonic() - begin < 20
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_content.extract_main_text(pages).count() == 0
+
+
 def test_languages(spark, none, odd):
     rows = spark.read.parquet(f"{odd}/documents.parquet").select(
         F.monotonically_increasing_id().alias("row_id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
