@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlight.llm.scratch import looked_up
+
 
 def copy_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Which document of every group of equal texts stays.
@@ -20,7 +22,7 @@ def copy_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         "content_key", F.unhex(F.md5("text")))
     rows = texts.select("doc_id", "content_key", F.sha2("text", 256).alias("text_sha256"))
     repeated = rows.groupBy("content_key").agg(F.count("*").alias("n")).where("n > 1").select("content_key")
-    equal = texts.join(repeated, "content_key", "left_semi").groupBy("content_key", "text").agg(
+    equal = texts.join(looked_up(repeated, "repeated-keys"), "content_key", "left_semi").groupBy("content_key", "text").agg(
         chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = equal.select("content_key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     return rows.join(groups, ["content_key", "text_sha256"], "left").select(

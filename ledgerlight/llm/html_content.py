@@ -161,8 +161,10 @@ def mark_costs(marks: list[Mark], blocks: list[tuple[Block, str]]) -> list[float
     """What each mark, with those around it, takes from the evidence of the blocks inside.
 
     An element that holds most of the page's text outside links is a wrapper
-    rather than an aside, so its mark counts less.
+    rather than an aside, so its mark counts less; a doubtful one soon counts nothing.
+    An advert stays one, however long, if the page has an article elsewhere.
     """
+    elsewhere = any(block.article and not block.mark for block, _ in blocks)
     for block, text in blocks:
         if not block.aside:
             marks[block.mark].plain += max(0, len(text) - block.linked)
@@ -170,7 +172,8 @@ def mark_costs(marks: list[Mark], blocks: list[tuple[Block, str]]) -> list[float
         marks[mark.outer].plain += mark.plain
     total, costs = max(1, marks[0].plain), [0.0]
     for mark in marks[1:]:
-        costs.append(mark.cost and costs[mark.outer] + mark.cost * max(0.0, 1 - 2 * (mark.plain / total) ** 2))
+        trust = 1 - elsewhere if mark.cost == FOREIGN_COST else 2
+        costs.append(mark.cost and costs[mark.outer] + mark.cost * max(0.0, 1 - trust * (mark.plain / total) ** 2))
     return costs
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,10 +14,13 @@ from ledgerlight.llm import count_vectors
 from ledgerlight.llm.scratch import written
 from ledgerlight.llm.words import bound_batches, text_slices
 
-LANGUAGES = ("en", "de", "fr", "es")
+#: A language is learned if such a share of the texts declares it.
+LEAST_SHARE = 0.0001
 FEATURE_BITS = 16
 TRUSTED_LETTERS = 60
 SMOOTHING = 5.0
+#: A trigram must be so much likelier (as a logarithm) in a language than among equally likely ones.
+BETTER_THAN_CHANCE = 0.5
 UNKNOWN = "und"
 
 #: Bytes as they count: letters A to Z in lower case, other ASCII characters as a space.
@@ -39,7 +43,18 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (codes[useful] >> np.uint32(32 - FEATURE_BITS)).astype(np.int64), places[:-1], places[1:]
 
 
-def text_model(texts: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
+def _stated(declared: str) -> Column:
+    """Language code at the beginning of a declaration such as en-GB."""
+    return F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
+
+
+def declared_languages(texts: DataFrame, least: float = LEAST_SHARE) -> list[str]:
+    """Languages that at least such a share of all texts declares, by code."""
+    counts = {row["code"]: row["count"] for row in texts.groupBy(_stated("declared").alias("code")).count().collect()}
+    return sorted(code for code, n in counts.items() if code and n >= least * sum(counts.values()))
+
+
+def text_model(texts: DataFrame, languages: Sequence[str]) -> np.ndarray:
     """Log probability of each trigram in each language, counted over all texts that declare one of them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), 1 << FEATURE_BITS), np.int64)
@@ -83,7 +98,7 @@ def _text_evidence(texts: DataFrame, model: np.ndarray, languages: Sequence[str]
 
 
 def _best(scores: dict[str, Column]) -> Column:
-    return F.greatest(*(F.struct(score.alias("score"), F.lit(x).alias("language")) for x, score in scores.items()))
+    return F.array_max(F.array(*(F.struct(score.alias("score"), F.lit(x).alias("language")) for x, score in scores.items())))
 
 
 def _shares(rows: DataFrame, keys: list[str], languages: Sequence[str]) -> DataFrame:
@@ -91,19 +106,28 @@ def _shares(rows: DataFrame, keys: list[str], languages: Sequence[str]) -> DataF
     return rows.groupBy(*keys).agg(*(F.count(F.when(F.col("looks") == x, 1)).alias(f"n_{x}") for x in languages))
 
 
-def identify_languages(texts: DataFrame, languages: Sequence[str] = LANGUAGES, least: float = 0.6) -> DataFrame:
+def identify_languages(texts: DataFrame, languages: Sequence[str] | None = None, least: float = 0.6) -> DataFrame:
     """Most probable language of every text.
 
     Takes row_id, text, declared (language stated in the markup), suffix (of the
     address) and host.  The text's likelihood is multiplied by how often texts of
     a language declare what this one declares and have its suffix, and by a prior
     of the host, smoothed towards its suffix's and that towards all texts'.
-    These shares are counted over all rows.  Returns row_id, language,
-    probability and text_language.  Without letters, or below the probability
-    ``least``, the language is ``und``.  Nulls are evidence of their own kind.
+    These shares are counted over all rows.  The languages are those that the texts
+    declare, unless ``languages`` names them.  Returns row_id, language,
+    probability and text_language.  Without letters, below the probability
+    ``least``, or if chance explains the letters better than any language does, the
+    language is ``und``.  So it is for all texts when none declares a language; those
+    with letters then have a null probability.  Nulls are evidence of their own kind.
     """
     bound_batches(texts.sparkSession)
-    stated = F.lower(F.substring("declared", 1, 2))
+    if languages is None:
+        languages = declared_languages(texts)
+    if not languages:
+        letterless = F.when(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), 0.0)
+        return texts.select("row_id", F.lit(UNKNOWN).alias("language"), letterless.alias("probability"),
+                            F.lit(None).cast("string").alias("text_language"))
+    stated = _stated("declared")
     texts = texts.select("row_id", "text", F.when(stated.isin(*languages), stated).otherwise("").alias("declared"),
                          F.coalesce("suffix", F.lit("")).alias("suffix"), F.coalesce("host", F.lit("")).alias("host"))
     rows = _text_evidence(texts, text_model(texts, languages), languages)
@@ -126,8 +150,10 @@ def identify_languages(texts: DataFrame, languages: Sequence[str] = LANGUAGES, l
         prior = (F.col(f"h_n_{x}") + SMOOTHING * by_suffix) / (sum(F.col(f"h_{n}") for n in names) + SMOOTHING)
         declares = (F.col(f"d_n_{x}") + 1) / (total[f"n_{x}"] + len(languages) + 1)
         scores[x] = F.col(f"text_{x}") + F.log(declares) + F.log(prior)
-    best = joined.select("row_id", "letters", F.col("looks").alias("text_language"), _best(scores).alias("best"),
-                         F.array(*scores.values()).alias("scores"))
+    chance = (BETTER_THAN_CHANCE - FEATURE_BITS * math.log(2)) * F.least("letters", F.lit(TRUSTED_LETTERS))
+    fits = F.greatest(*(F.col(f"text_{x}") for x in languages), chance) > chance
+    best = joined.select("row_id", (F.col("letters") * fits.cast("int")).alias("letters"), F.col("looks").alias("text_language"),
+                         _best(scores).alias("best"), F.array(*scores.values()).alias("scores"))
     probability = 1 / F.aggregate("scores", F.lit(0.0), lambda n, s: n + F.exp(s - F.col("best.score")))
     return best.withColumn("probability", probability).select(
         "row_id", F.when((F.col("letters") > 0) & (F.col("probability") >= least), F.col("best.language")).otherwise(

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ledgerlight.llm.scratch import written
+from ledgerlight.llm.scratch import looked_up, written
 from ledgerlight.llm.words import bound_batches, text_slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -173,4 +173,4 @@ def best_two_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     schema = T.StructType([*(pieces.schema[x] for x in names), T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    return pieces.join(tasks, ["length", "task"]).mapInArrow(place, schema)
+    return pieces.join(looked_up(tasks, "places"), ["length", "task"]).mapInArrow(place, schema)

@@ -33,3 +33,24 @@ def test_documents_without_id_are_judged_by_their_text(spark):
         (None, text("a")), (None, text("b") + " more"), (7, text("b"))]
     rows = [(None, text("a")), (7, text("b")), (None, text("b") + " more")]
     assert kept(corpus_pipeline.without_near_copies, spark, rows) == [(None, text("a")), (7, text("b"))]
+
+
+def test_stages_take_empty_tables_and_clashing_columns(spark, tmp_path):
+    items = [(1, text("item", 20))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    columns = COLUMNS + ", row_key string, text_sha256 int, doc map<string,int>"
+    rows = [(1, text("a"), "en", "web", "k", 7, {"x": 1}), (2, text("a"), "en", "web", "k", 7, None),
+            (3, text("a") + " more", "en", "web", None, None, None), (4, f"{text('b')} {items[0][1]}", "en", "web", "k", 7, None),
+            (5, text("c"), "en", "web", "k", 7, {"y": 2})]
+    docs, none = spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)
+    for name, stage in corpus_pipeline.STAGES:
+        docs, none = (stage(spark, x, str(tmp_path)) for x in (docs, none))
+        assert none.count() == 0, name
+        if name != "packed":
+            assert [tuple(r) for r in docs.where("doc_id = 5").collect()] == [rows[4]], name
+    assert sorted({r.doc_id for r in docs.collect()}) == [1, 5]
+
+
+def test_only_letterless_texts_go_when_no_language_is_declared(spark):
+    rows = [(1, text("a"), None, None), (2, "123", None, None)]
+    assert corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "").count() == 1

@@ -180,6 +180,7 @@ def test_main_text():
     ("<article><p>{0}</p></article><ol class=commentlist><li>{0}</li></ol>", "{0}"),
     ("<article><p>{0} Press <button>OK</button> now.</p><div><button>Share</button> <button>Like</button></div></article>",
      "{0} Press OK now."),
+    ("<div class=ad>{0} {0} {0}</div><article><h1>Short.</h1></article>", "Short."),
     ("<p>{0} So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds.</p>",
      "{0} So x=2 holds."),
     ("<article><p>{0}</p><div class=ad>Buy</div><p>{0}</p><div id=comments><article class=comment>{0}</article></div></article>",
@@ -224,7 +225,21 @@ def test_languages(spark, none, odd):
         F.col("source").alias("host"))
     found = language.identify_languages(rows).toPandas().merge(rows.toPandas(), on="row_id")
     assert len(found) == rows.count()
-    long_ = found[found.text.fillna("").str.len().gt(200) & found.declared.isin(language.LANGUAGES)]
+    long_ = found[found.text.fillna("").str.len().gt(200) & found.declared.isin(['en', 'de', 'fr', 'es'])]
     assert (long_.language == long_.declared).mean() > 0.95
     assert (found[found.text.fillna("") == ""].language == "und").all()
     assert language.identify_languages(rows.limit(0)).count() == 0
+
+
+def test_languages_come_from_the_declarations(spark):
+    # Made-up texts of six languages; nobody declares Greek.
+    words = {"en": "the house and the garden are where they were when we left", "de": "das haus und der garten sind dort wo sie waren als wir gingen",
+             "it": "la casa e il giardino sono dove erano quando siamo partiti", "nl": "het huis en de tuin zijn waar ze waren toen wij vertrokken",
+             "el": "το σπίτι και ο κήπος είναι εκεί που ήταν όταν φύγαμε"}
+    rows = [(100 * place + k, " ".join(Random(k).choices(text.split(), k=30)), None if code == "el" or k > 9 else f"{code.upper()}-XX", None, "host")
+            for place, (code, text) in enumerate(words.items()) for k in range(12)]
+    table = spark.createDataFrame(rows, "row_id long, text string, declared string, suffix string, host string")
+    found = {r.row_id: r.language for r in language.identify_languages(table).collect()}
+    assert found == {row: [*words, "und"][row // 100 if row < 400 else 5] for row, *_ in rows}
+    silent = language.identify_languages(table.withColumn("declared", F.lit(None).cast("string"))).collect()
+    assert len(silent) == len(rows) and {(r.language, r.probability) for r in silent} == {("und", None)}
