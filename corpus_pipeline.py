@@ -9,61 +9,67 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlight.llm import decontamination, exact_copies, language, packing, shingle_join
-from ledgerlight.llm.scratch import written
+from ledgerlight.llm.scratch import looked_up, written
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add a key of the whole row, as an id may be missing or stand for several texts. Only equal rows share a key."""
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    """Each whole row as ``doc`` beside a key of what it is judged by, as an id may be missing or stand for several texts."""
+    judged = [x for x in ("doc_id", "text", "lang", "source") if x in docs.columns]
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(*judged).alias("row_key"))
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of all rows but those with one of the keys."""
+    return rows.join(looked_up(keys.select("row_key").distinct(), "dropped"), "row_key", "left_anti").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without letters."""
+    """Drop documents whose language can't be told, such as those without letters.
+
+    If no document declares a language, only those without letters go.
+    """
     rows = _keyed(docs)
     found = language.identify_languages(rows.select(
-        F.col("row_key").alias("row_id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
-        F.col("source").alias("host")))
-    rejected = found.where(F.col("language") == language.UNKNOWN).select(F.col("row_id").alias("row_key")).distinct()
-    return rows.join(rejected, "row_key", "left_anti").select(docs.columns)
+        F.col("row_key").alias("row_id"), "doc.text", F.col("doc.lang").alias("declared"),
+        F.lit(None).cast("string").alias("suffix"), F.col("doc.source").alias("host")))
+    rejected = found.where((F.col("language") == language.UNKNOWN) & F.col("probability").isNotNull())
+    return _without(rows, rejected.withColumnRenamed("row_id", "row_key"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each group of identical texts, also where a row is repeated with its id."""
-    rows = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    copies = written(exact_copies.copy_groups(docs).where("group_size > 1").groupBy("doc_id", "text_sha256").agg(
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
+                       .alias("row_key"))
+    copies = written(exact_copies.copy_groups(docs).where("group_size > 1").groupBy(
+        F.xxhash64("doc_id", "text_sha256").alias("row_key")).agg(
         F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "copies")
-    repeated = written(copies.where("kept"), "repeated-rows")
-
-    def same(found: DataFrame) -> Column:
-        return rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["text_sha256"] == found["text_sha256"])
-    once = rows.join(copies, same(copies), "left_anti")
-    return once.unionByName(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text_sha256"])).select(
-        docs.columns)
+    repeated = looked_up(copies.where("kept").select("row_key"), "repeated-rows")
+    again = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return _without(rows, copies).unionByName(again.select("doc.*"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
     rows = _keyed(docs)
-    others = written(shingle_join.similarity_components(rows.select(F.col("row_key").alias("doc_id"), "text")).where(
+    others = written(shingle_join.similarity_components(rows.select(F.col("row_key").alias("doc_id"), "doc.text")).where(
         "component_id <> doc_id").select(F.col("doc_id").alias("row_key"), "component_id"), "near-copies")
     members = others.unionByName(others.select(F.col("component_id").alias("row_key"), "component_id").distinct())
-    members = written(rows.select("row_key", "doc_id").join(members, "row_key"), "near-copy-members")
+    members = written(rows.select("row_key", "doc.doc_id").join(looked_up(members, "near-copy-groups"), "row_key"),
+                      "near-copy-members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
     kept = members.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
-    copies = members.select("row_key").join(kept, "row_key", "left_anti")
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    return _without(rows, members.select("row_key").join(kept, "row_key", "left_anti"))
 
 
 def without_evaluation_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the evaluation set."""
     items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
     rows = _keyed(docs)
-    found = decontamination.contaminated(rows.select(F.col("row_key").alias("doc_id"), "text"), items).select(
-        F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(found, "row_key", "left_anti").select(docs.columns)
+    found = decontamination.contaminated(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), items)
+    return _without(rows, found.withColumnRenamed("doc_id", "row_key"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
