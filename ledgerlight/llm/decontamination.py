@@ -45,16 +45,20 @@ def _blocks(radius: int) -> Column:
 
 
 def _touching(docs: DataFrame, shingles: DataFrame, step: int) -> DataFrame:
-    """Documents (doc_id, words) with an item's shingle at one of every ``step`` positions."""
+    """Documents (doc_id, words, key) with an item's shingle at one of every ``step`` positions.
+
+    The key stands for id and words together, as an id may be missing or used twice.
+    """
     words = words_of(F.col("text"))
     if shingles.count() <= LITERAL_SHINGLES:
         known = [row[0] for row in shingles.collect()]
         found = docs.where(F.exists(_shingles(words, step), lambda x: x.isin(known)))
     else:
-        ids = docs.select("doc_id", F.explode(_shingles(words, step)).alias("shingle")).join(
-            shingles, "shingle", "left_semi").select("doc_id").distinct()
-        found = docs.join(ids, "doc_id", "left_semi")
-    return found.select("doc_id", words.alias("words"))
+        key = F.xxhash64("doc_id", "text")
+        ids = docs.select(key.alias("key"), F.explode(_shingles(words, step)).alias("shingle")).join(
+            shingles, "shingle", "left_semi").select("key").distinct()
+        found = docs.withColumn("key", key).join(ids, "key", "left_semi")
+    return found.select("doc_id", words.alias("words")).withColumn("key", F.xxhash64("doc_id", "words")).dropDuplicates(["key"])
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -71,10 +75,11 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, rad
     Takes doc_id and text, and item_id and text.  A window as long as the item
     that is similar to it shares most shingles with it, so one of every few
     positions of the document has an item's shingle; windows are laid there.
-    Equal windows count once.  Their fingerprints meet those of all items within
-    ``radius`` bits by equal blocks, and the shingles of each such pair are
-    compared.  Returns doc_id, item_id, similarity (of the best window).  Null
-    texts and items of fewer than five words match nothing.
+    Equal windows count once.  Their fingerprints meet those of the items of their
+    length within ``radius`` bits by equal blocks, and the shingles of each such pair
+    are compared.  Returns doc_id, item_id, similarity (of the best window).  Null
+    texts and items of fewer than five words match nothing; documents without an id
+    that hold an item share one row.
     """
     listed = written(items.select("item_id", words_of(F.col("text")).alias("words")).where(
         F.size("words") >= SHINGLE), "evaluation-items")
@@ -83,17 +88,17 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, rad
     step = max(1, min(4, (sized.agg(F.min("length")).first()[0] or SHINGLE) - SHINGLE + 1))
     anchors = sized.select("length", F.posexplode("shingles").alias("behind", "shingle")).distinct()
     hits = written(_touching(docs, anchors.select("shingle").distinct(), step), "touching-documents")
-    starts = hits.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")).join(
-        anchors, "shingle").select("doc_id", F.greatest(F.col("at") - F.col("behind"), F.lit(0)).alias("begin"),
+    starts = hits.select("key", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")).join(
+        anchors, "shingle").select("key", F.greatest(F.col("at") - F.col("behind"), F.lit(0)).alias("begin"),
                                    "length").distinct()
-    laid = starts.join(hits, "doc_id").select("doc_id", F.slice("words", F.col("begin") + 1, F.col("length")).alias("words"))
-    windows = written(laid.select("doc_id", _shingles(F.col("words")).alias("shingles")), "windows").withColumn(
-        "window", F.xxhash64("shingles"))
+    laid = starts.join(hits, "key").select("doc_id", "length", F.slice("words", F.col("begin") + 1, F.col("length")).alias("words"))
+    windows = written(laid.select("doc_id", "length", _shingles(F.col("words")).alias("shingles")), "windows").withColumn(
+        "window", F.xxhash64("length", "shingles"))
     distinct = written(windows.dropDuplicates(["window"]).select(
-        "window", "shingles", _fingerprint(F.col("shingles")).alias("fingerprint")), "fingerprints")
-    left = distinct.select("window", "fingerprint", F.inline(_blocks(radius)))
-    right = sized.select("item_id", F.col("fingerprint").alias("other"), F.inline(_blocks(radius)))
-    near = left.join(right, ["block", "value"]).where(
+        "window", "length", "shingles", _fingerprint(F.col("shingles")).alias("fingerprint")), "fingerprints")
+    left = distinct.select("window", "length", "fingerprint", F.inline(_blocks(radius)))
+    right = sized.select("item_id", "length", F.col("fingerprint").alias("other"), F.inline(_blocks(radius)))
+    near = left.join(right, ["length", "block", "value"]).where(
         F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius).select("window", "item_id").distinct()
     same = near.join(distinct.select("window", F.col("shingles").alias("a")), "window").join(
         sized.select("item_id", F.col("shingles").alias("b")), "item_id").select(

@@ -136,6 +136,33 @@ def test_evaluation_passages(spark, docs, none):
     assert decontamination.contaminated(rows, items.limit(0)).count() == 0
 
 
+def plain_similarity(a, b):
+    """Weighted Jaccard similarity of the five-word shingles of two word lists."""
+    x, y = (Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4)) for w in (a, b))
+    return sum((x & y).values()) / max(1, sum((x | y).values()))
+
+
+@pytest.mark.parametrize("literal", [200_000, 0])
+def test_altered_passages_are_found_down_to_the_limit(spark, monkeypatch, literal):
+    monkeypatch.setattr(decontamination, "LITERAL_SHINGLES", literal)
+    random = Random(4)
+    items = [[f"w{random.randrange(500)}" for _ in range(n)] for n in (12, 40, 40, 90, 150) * 4]
+    docs, expected = [], set()
+    for k in range(240):
+        place = k % len(items)
+        passage = list(items[place])
+        for _ in range(random.randrange(1 + len(passage) // 25)):
+            passage[random.randrange(len(passage))] = "changed"
+        before, after = ([f"v{random.randrange(500)}" for _ in range(30)] for _ in range(2))
+        docs.append((None if k == 7 else k, " ".join(before + passage + after)))
+        if plain_similarity(passage, items[place]) >= 0.8:
+            expected.add((docs[-1][0], place))
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")).collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 100
+
+
 def test_listed_only_while_the_entry_is_active(spark):
     changes = spark.createDataFrame([("Bad.org", "spam", "add", "2024-01-02"), ("bad.org", "spam", "remove", "2024-02-01"),
                                      ("ok.org/shop", "ads", "add", "2024-01-01"), (None, None, None, None)],
