@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from ledgerlight.session import checkpoint_dir
 
 FEW_GROUPS = 10_000
+GAPS = "gaps"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 
 
@@ -69,8 +70,14 @@ def _shifted(column: pa.Array, before: pa.Array | None) -> pa.Array:
     return pa.concat_arrays([first, column.slice(0, len(column) - 1)])
 
 
+def _jumps(column: pa.Array, before: pa.Array | None, new: np.ndarray, limit: int) -> pa.Array:
+    """1 where a value exceeds the one above it in its group by more than ``limit``."""
+    steps = pc.subtract(column, _shifted(column, before))
+    return pc.if_else(pa.array(new), 0, pc.fill_null(pc.greater(steps, limit), False).cast(pa.int64()))
+
+
 def _scan_partition(group_by: list[str], lag: list[str], cumsum: list[str],
-                    cum_integral: dict[str, bool]):
+                    cum_integral: dict[str, bool], gap: tuple[str, int] | None):
     """Build the per-partition scanner used by ``mapInArrow``; input columns pass through unchanged."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,14 +101,15 @@ def _scan_partition(group_by: list[str], lag: list[str], cumsum: list[str],
                        "_lgid": pa.array(local.astype(np.int64)), "_pos": pa.array(position.astype(np.int64))}
             for c in cumsum:
                 kind = np.int64 if cum_integral[c] else np.float64
-                values = batch.column(c).cast(pa.from_numpy_dtype(kind)).fill_null(0).to_numpy(zero_copy_only=False)
+                column = batch.column(c) if c != GAPS else _jumps(batch.column(gap[0]), above.get(gap[0]), new, gap[1])
+                values = column.cast(pa.from_numpy_dtype(kind)).fill_null(0).to_numpy(zero_copy_only=False)
                 total = pd.Series(values).groupby(local).cumsum().to_numpy()
                 total = np.where(continued, total + sums[c], total)
                 columns[f"cum_{c}"], sums[c] = pa.array(total.astype(kind)), total[-1]
             for c in lag:
                 previous = _shifted(batch.column(c), above.get(c))
                 columns[f"prev_{c}"] = pc.if_else(pa.array(new), pa.scalar(None, previous.type), previous)
-            above = {c: batch.column(c).slice(n - 1) for c in {*group_by, *lag}}
+            above = {c: batch.column(c).slice(n - 1) for c in {*group_by, *lag, *([gap[0]] if gap else [])}}
             groups, place, rows = int(local[-1]), int(position[-1]), rows + n
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
 
@@ -110,18 +118,20 @@ def _scan_partition(group_by: list[str], lag: list[str], cumsum: list[str],
 
 def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
                  lag: Iterable[str] = (), cumsum: Iterable[str] = (),
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, gap: tuple[str, int] | None = None) -> DataFrame:
     """Scan ``df`` in (group_by, order_by) order without a single-task window.
 
     Adds ``_pos`` (1-based position inside the group), ``prev_<c>`` for
     each ``lag`` column (null on a group's first row) and ``cum_<c>`` for
     each ``cumsum`` column (inclusive running sum inside the group, nulls
     as 0).  ``order_by`` entries may be column names or sort expressions
-    such as ``F.col('score').desc()``.
+    such as ``F.col('score').desc()``.  With ``gap``, a long column and a limit,
+    ``cum_gaps`` counts how often the column has so far grown by more than the limit
+    from one row of the group to the next.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    group_by, lag, cumsum = list(group_by), list(lag), list(cumsum)
+    group_by, lag, cumsum = list(group_by), list(lag), [*cumsum, *([GAPS] if gap else [])]
     keys = [_col(c) for c in group_by] + [_col(c) for c in order_by]
     n_parts = _partitions(df, num_partitions)
     # The input is read twice (range-bound sampling, then the scan); keep it for the scan's duration.
@@ -129,33 +139,36 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequ
     ranged = source.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
 
     fields = {f.name: f for f in df.schema.fields}
-    cum_integral = {c: isinstance(fields[c].dataType, _INTEGRAL) for c in cumsum}
+    cum_integral = {c: c == GAPS or isinstance(fields[c].dataType, _INTEGRAL) for c in cumsum}
     out_fields = list(df.schema.fields) + [
         T.StructField("_pid", T.IntegerType()), T.StructField("_seq", T.LongType()),
         T.StructField("_lgid", T.LongType()), T.StructField("_pos", T.LongType())]
     out_fields += [T.StructField(f"cum_{c}", T.LongType() if cum_integral[c] else T.DoubleType())
                    for c in cumsum]
     out_fields += [T.StructField(f"prev_{c}", fields[c].dataType) for c in lag]
-    scanned = ranged.mapInArrow(_scan_partition(group_by, lag, cumsum, cum_integral),
+    scanned = ranged.mapInArrow(_scan_partition(group_by, lag, cumsum, cum_integral, gap),
                                  T.StructType(out_fields)).checkpoint(eager=True)
     source.unpersist()
 
     # One row per partition: its first group key and the state of its last row.
-    last_state = F.struct(*[F.col(c) for c in group_by], F.col("_lgid"), F.col("_pos"),
+    edge = F.col(gap[0]) if gap else F.lit(None)
+    last_state = F.struct(*[F.col(c) for c in group_by], F.col("_lgid"), F.col("_pos"), edge.alias("_edge"),
                           *[F.col(f"cum_{c}") for c in cumsum], *[F.col(c) for c in lag])
     first_key = F.struct(*[F.col(c) for c in group_by]) if group_by else F.lit(None)
     summary = (scanned.groupBy("_pid")
-               .agg(F.min_by(first_key, F.col("_seq")).alias("first"),
+               .agg(F.min_by(first_key, F.col("_seq")).alias("first"), F.min_by(edge, F.col("_seq")).alias("edge"),
                     F.max_by(last_state, F.col("_seq")).alias("last"))
                .orderBy("_pid").collect())
 
     carry_rows = []
-    carry = None  # (key, pos, sums, last values)
+    carry = None  # (key, pos, sums, last values, last value of the gap column)
     for row in summary:
         first = [row["first"][c] for c in group_by] if group_by else []
         last = row["last"]
         last_key = [last[c] for c in group_by]
         continues = carry is not None and _same_key(first, carry[0])
+        if continues and gap and row["edge"] - carry[4] > gap[1]:
+            carry[2][GAPS] += 1
         if continues:
             carry_rows.append((row["_pid"], carry[1], *[carry[2][c] for c in cumsum],
                                *[carry[3][c] for c in lag]))
@@ -163,10 +176,10 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequ
         if continues and single:
             carry = (last_key, carry[1] + last["_pos"],
                      {c: carry[2][c] + last[f"cum_{c}"] for c in cumsum},
-                     {c: last[c] for c in lag})
+                     {c: last[c] for c in lag}, last["_edge"])
         else:
             carry = (last_key, last["_pos"], {c: last[f"cum_{c}"] for c in cumsum},
-                     {c: last[c] for c in lag})
+                     {c: last[c] for c in lag}, last["_edge"])
 
     if not carry_rows:
         return scanned.drop("_pid", "_seq", "_lgid")

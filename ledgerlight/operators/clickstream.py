@@ -54,12 +54,8 @@ def sessions(events: DataFrame) -> DataFrame:
     """Sessions per visitor split by more than 30 minutes of inactivity."""
     order = ["timestamp", "itemid", "event", "transactionid"]
     base = events.select("visitorid", *order)
-    gaps = ordered_scan(base, order, ["visitorid"], lag=["timestamp"])
-    starts = gaps.withColumn("_start", (F.col("prev_timestamp").isNull()
-                                        | (F.col("timestamp") - F.col("prev_timestamp") > SESSION_GAP_MS))
-                             .cast("int")).drop("prev_timestamp", "_pos")
-    numbered = ordered_scan(starts, order, ["visitorid"], cumsum=["_start"])
-    return numbered.groupBy("visitorid", F.col("cum__start").alias("_sid")).agg(
+    numbered = ordered_scan(base, order, ["visitorid"], gap=("timestamp", SESSION_GAP_MS))
+    return numbered.groupBy("visitorid", F.col("cum_gaps").alias("_sid")).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("itemid").alias("n_items"),
         F.count_distinct(F.when(F.col("event") == "view", F.col("itemid"))).alias("n_viewed_items"),
@@ -76,6 +72,11 @@ def latest_properties(log: DataFrame) -> DataFrame:
         F.max_by("value", F.struct("timestamp", "value")).alias("value"), F.max("timestamp").alias("timestamp"))
 
 
+def price_of(value: F.Column) -> F.Column:
+    """Price from a logged value such as n15360.000, in thousandths; null if it is no number."""
+    return F.regexp_replace(F.trim(value), "^n", "").try_cast("double") / 1000
+
+
 def item_table(latest: DataFrame) -> DataFrame:
     """Pivot the newest properties into one row per item."""
     def pick(p):
@@ -83,10 +84,9 @@ def item_table(latest: DataFrame) -> DataFrame:
     wide = latest.groupBy("itemid").agg(
         pick("categoryid").alias("_cat"), pick("available").alias("_av"), pick("790").alias("_price"),
         F.max("timestamp").alias("snapshot_ts"))
-    price = F.regexp_replace(F.trim(F.col("_price")), "^n", "").try_cast("double") / 1000
     avail = F.trim(F.col("_av")).try_cast("int")
     return wide.select("itemid", F.trim(F.col("_cat")).try_cast("bigint").alias("category_id"),
-                       F.when(avail.isin(0, 1), avail).alias("available"), price.alias("price"),
+                       F.when(avail.isin(0, 1), avail).alias("available"), price_of(F.col("_price")).alias("price"),
                        F.col("snapshot_ts").cast("long"))
 
 

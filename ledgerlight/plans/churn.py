@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.ordered import join_groups, ordered_scan
 from ledgerlight.functions.quantiles import quantile_row
-from ledgerlight.operators import contracts, evaluation as ev, feature_drift as drift, subscribers as sub
+from ledgerlight.operators import contracts, evaluation as ev, feature_drift as drift, subscribers as sub, survival
 from ledgerlight.session import job_dir
 from ledgerlight.sources.io import write_parquet
 from ledgerlight.sources.tables import read_table
@@ -77,6 +77,19 @@ def customer_search(spark: SparkSession, src: str, search_texts: Sequence[str] =
     return ids.select(F.explode(found).alias("search_text"), "customer_id")
 
 
+def churn_time_to_leave(spark: SparkSession, src: str) -> DataFrame:
+    """When remaining subscribers are likely to leave, judged by how long others with their contract stayed."""
+    rows = clean_subscribers(spark, src).select("customer_id", sub.decoded("Contract").alias("contract"), "tenure", "churn")
+    curves = write_parquet(survival.survival_curves(rows, "contract", "tenure", "churn"),
+                           f"{job_dir(spark, 'churn_time_to_leave', src)}/curves", ["contract", "month"])
+    staying = join_groups(rows.where("churn = 0"), survival.as_array(curves, "contract"), ["contract"])
+    curve, tenure = F.col("curve"), F.col("tenure")
+    ahead = F.sequence(F.lit(1), F.greatest(F.size(curve) - 1 - tenure, F.lit(1)))
+    half = F.get(F.filter(ahead, lambda k: survival.still_here(curve, tenure, k) <= 0.5 + 1e-9), F.lit(0))
+    return staying.select("customer_id", "contract", "tenure", *[
+        (1 - survival.still_here(curve, tenure, k)).alias(f"leave_{k}m") for k in (1, 3, 6)], half.alias("median_months_left"))
+
+
 def _with_raw_dims(spark: SparkSession, src: str) -> DataFrame:
     """Feature rows joined to their raw Contract, InternetService and PaymentMethod."""
     raw = read_table(spark, src, "telco_subscribers").select(

@@ -112,6 +112,30 @@ def similar_items(spark: SparkSession, src: str) -> DataFrame:
     return item_neighbours.similar_items(events(spark, src))
 
 
+def shop_order_values(spark: SparkSession, src: str) -> DataFrame:
+    """Every order at the prices in force when it was placed; the mean order value per day is written.
+
+    A price holds from its time on; before an item's first price that one counts.
+    """
+    prices = read_table(spark, src, "item_props").where("property = '790'").select(
+        "itemid", "timestamp", cs.price_of(F.col("value")).alias("price")).dropna()
+    # One short list per item, as prices are logged weekly.
+    history = prices.groupBy("itemid", "timestamp").agg(F.min("price").alias("price")).groupBy("itemid").agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", "price"))).alias("prices"))
+    sales = events(spark, src).where("event = 'transaction'").join(history, "itemid", "left")
+    earlier = F.filter("prices", lambda p: p["timestamp"] <= F.col("timestamp"))
+    price = F.coalesce(F.get(earlier, F.size(earlier) - 1), F.get("prices", F.lit(0)))["price"]
+    alone = F.when(F.col("transactionid").isNull(), F.col("timestamp"))
+    orders = sales.withColumn("price", price).groupBy("visitorid", "transactionid", alone.alias("alone")).agg(
+        F.min("timestamp").alias("order_ts"), F.count("*").alias("n_items"), F.count("price").alias("n_priced"),
+        F.sum("price").alias("order_value")).drop("alone")
+    out = job_dir(spark, "shop_order_values", src)
+    orders = write_parquet(orders, f"{out}/orders", ["order_ts", "visitorid"])
+    write_parquet(orders.groupBy(cs.utc_day(F.col("order_ts")).alias("day")).agg(
+        F.count("*").alias("orders"), F.avg("order_value").alias("mean_order_value")), f"{out}/daily", ["day"])
+    return orders
+
+
 def daily_visitors_approx(spark: SparkSession, src: str) -> DataFrame:
     raw = read_table(spark, src, "site_events")
     agg = raw.groupBy(cs.utc_day(F.col("timestamp")).alias("day")).agg(

@@ -395,6 +395,26 @@ def top_countries(spark: SparkSession, src: str, n: int = 15) -> DataFrame:
         (F.col("n_lines") / F.col("_t")).alias("line_share"))
 
 
+def product_bundles(spark: SparkSession, src: str, min_baskets: int = 10) -> DataFrame:
+    """Pairs of products that invoices hold together more often than chance would have it.
+
+    A pair needs ``min_baskets`` invoices, so products with fewer are left out before
+    pairs are formed.
+    """
+    baskets = value_lines(spark, src).select("invoice_id", "stock_code").distinct().persist()
+    total = baskets.agg(F.count_distinct("invoice_id").alias("total"))
+    counts = baskets.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    items = baskets.join(counts, "stock_code")
+    first, second = (items.select("invoice_id", F.col("stock_code").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    pairs = first.join(second, "invoice_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("n_together"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b")).where(
+        F.col("n_together") >= min_baskets)
+    chance = F.col("n_a") * F.col("n_b")
+    return pairs.join(F.broadcast(total), how="inner").where(F.col("n_together") * F.col("total") > chance).select(
+        "product_a", "product_b", "n_together", "n_a", "n_b", (F.col("n_together") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("n_together") / F.col("n_b")).alias("confidence_ba"), (F.col("n_together") * F.col("total") / chance).alias("lift"))
+
+
 def monthly_revenue_rollup(spark: SparkSession, src: str) -> DataFrame:
     lines = value_lines(spark, src).withColumn("month", F.trunc(F.to_date("ts"), "month")).persist()
     per = lines.groupBy("month").agg(

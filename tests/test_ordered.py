@@ -54,3 +54,14 @@ def test_large_numbers_survive_beside_nulls(spark):
     df = spark.createDataFrame([(1, 1, big), (1, 2, None), (1, 3, big + 1), (None, 4, big + 2), (None, 5, None)], "g int, k int, v long")
     out = ordered_scan(df, ["k"], ["g"], lag=["v"], num_partitions=2).orderBy("k").collect()
     assert [(r.v, r.prev_v) for r in out] == [(big, None), (None, big), (big + 1, None), (big + 2, None), (None, big + 2)]
+
+
+def test_gaps_are_counted_across_partitions(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), t) for t in rng.sample(range(100_000), 900)]
+    found = ordered_scan(spark.createDataFrame(rows, "g int, t long"), ["t"], ["g"], num_partitions=9, gap=("t", 150)).collect()
+    expected, last = {}, {}
+    for g, t in sorted(rows):
+        expected[g, t] = 0 if g not in last else expected[g, last[g]] + (t - last[g] > 150)
+        last[g] = t
+    assert {(r.g, r.t): r.cum_gaps for r in found} == expected
