@@ -44,9 +44,9 @@ def test_three_distinct_non_increasing_slots_per_customer(spark, sf001):
 
 
 def test_fixed_policy_row_is_a_plain_count_of_held_out_sends(spark, sf001):
-    from ledgerlight.session import job_dir
+    from ledgerlight.session import model_dir
     got = {r["policy"]: r for r in sendtime.send_policy_comparison(spark, sf001).collect()}
-    split = spark.read.parquet(job_dir(spark, "send_time_model", sf001) + "/split")
+    split = spark.read.parquet(model_dir(spark, "send_time_model", sf001) + "/split")
     fixed = split.where((F.col("part") == "test") & (F.col("send_dow") == 1) & (F.col("send_hour") == 10))
     row = fixed.agg(F.count(F.lit(1)).alias("n"), F.avg("opened").alias("r")).first()
     assert got["fixed"]["n_sends"] == row["n"]
