@@ -97,3 +97,30 @@ def test_parts_are_stored_once_and_folded(spark, tmp_path, monkeypatch):
         sinks.add_batch(spark.createDataFrame([(1, 10 ** batch)], "k long, n long"), batch, table, combine)
     assert [tuple(r) for r in sinks.totals(spark, table, combine).collect()] == [(1, 1111)]
     assert sorted(x for x in os.listdir(table) if "=" in x) == ["batch=0", "batch=1", "batch=2", "batch=3", "upto=2"]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "job")
+    os.makedirs(src)
+    for k, row in enumerate(FIRST + SECOND):
+        pq.write_table(_sends([row]), src / f"campaign_sends-{k}.parquet")
+    jobs.run_send_log(spark, str(src), out)
+    assert [x for x in os.listdir(f"{out}/counts") if "=" in x] == ["batch=0"]
+    assert _result(spark, out) == _batch_truth(spark, FIRST + SECOND)
+
+
+def test_small_files_of_shop_events_share_a_batch(spark, tmp_path):
+    # Made-up shop events, one file each; the last one repeats the first.
+    src = tmp_path / "src"
+    os.makedirs(src)
+    for k, (ms, visitor) in enumerate([(1000, 1), (2000, 1), (3000, 2), (1000, 1)]):
+        rows = {"timestamp": [ms], "visitorid": [visitor], "event": ["addtocart"], "itemid": [5],
+                "transactionid": pa.array([None], pa.float64())}
+        pq.write_table(pa.table(rows), src / f"site_events-{k}.parquet")
+    weights, daily = str(tmp_path / "weights"), str(tmp_path / "daily")
+    jobs.run_interactions(spark, str(src), weights)
+    jobs.run_item_daily(spark, str(src), daily)
+    for table in (f"{weights}/interactions", f"{daily}/item_day_visitor"):
+        assert [x for x in os.listdir(table) if "=" in x] == ["batch=0"]
+    assert sorted(tuple(r)[:3] for r in jobs.interaction_weights(spark, weights).collect()) == [(1, 5, 0), (2, 5, 0)]
+    assert [tuple(r)[2:] for r in jobs.item_daily_counts(spark, daily).collect()] == [(0, 3, 0, 2)]
