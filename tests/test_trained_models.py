@@ -81,6 +81,15 @@ def test_pairwise_ranking_finds_what_visitors_prefer(spark):
     assert recommend.fit_pairwise(pool, later.limit(0)) is None
 
 
+def test_ranking_is_learnt_from_the_pools_of_buyers_alone(spark, sf001):
+    history, later = recommend._until(offers.events(spark, sf001), 90)
+    buyers = later.where("event = 'transaction'").select("visitorid").distinct()
+    everyone, pool = recommend.kept(recommend.candidate_pool(history)), recommend.buyers_pool(history, later)
+    expected = everyone.join(buyers, "visitorid", "left_semi").drop("likeness")
+    assert 0 < pool.count() < everyone.count()
+    assert sorted(pool.drop("likeness").collect()) == sorted(expected.collect())
+
+
 def test_open_model_beats_the_training_rate(spark, sf001):
     scored = sendtime.load_send_model(spark, sf001)[2].toPandas()
     split = spark.read.parquet(f"{model_dir(spark, 'send_time_model', sf001)}/split").toPandas()
