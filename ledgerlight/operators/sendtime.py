@@ -8,12 +8,16 @@ customer where it was made, and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlight.operators.calibration import apply_calibration, fit_calibration
 from ledgerlight.operators.features import SEND_FEATURES
@@ -27,6 +31,7 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 SLOT_FEATURES = ["is_weekend", "is_business_hours", "hour_delta_from_modal", "dow_match",
                  "industry_open_rate_by_hour", "hour_x_entropy", "recency_x_frequency"]
+SLOTS = 7 * 24
 MODEL_FEATURES = ["send_hour", "send_dow", *SEND_FEATURES, *SLOT_FEATURES]
 
 
@@ -133,18 +138,34 @@ def best_slot(rows: DataFrame, keys: list[str], flag: str = "opened") -> DataFra
     return pick.select(*keys, "b.send_dow", "b.send_hour", "b.n_sends", "b.open_rate")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per customer from the 168 rows that follow one another."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
+        n = table.num_rows // SLOTS
+        waiting = table.slice(n * SLOTS).combine_chunks().to_batches()
+        waiting = waiting[0] if waiting else None
+        if n:
+            whole = table.slice(0, n * SLOTS)
+            hours = pa.ListArray.from_arrays(pa.array(range(0, n * SLOTS + 1, 24), pa.int32()),
+                                             whole["p_open"].combine_chunks())
+            days = pa.ListArray.from_arrays(pa.array(range(0, n * 7 + 1, 7), pa.int32()), hours)
+            ids = whole["customer_id"].take(pa.array(range(0, n * SLOTS, SLOTS))).combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids, days], ["customer_id", "matrix"])
+
+
 def score_matrix(customers: DataFrame, model: PipelineModel, calibrator: PipelineModel) -> DataFrame:
-    """Open probability of all 168 slots in one row per customer: a matrix of 7 days by 24 hours.
+    """Open probability of all 168 slots in one row per customer, by id: a matrix of 7 days by 24 hours.
 
-    Customers are dealt out by id before their slots are, so the slots of one
-    customer stay in one partition and are gathered without another shuffle.
+    Customers are put in order before their slots are made.  The slots of one customer
+    then stay together and are gathered as they come, with no shuffle or sort of them.
     """
-    grid = slot_grid(customers.repartition("customer_id"))
-    scored = calibrate(calibrator, raw_probability(model, grid))
-    cells = scored.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("send_dow", "send_hour", "p_open")))["p_open"]
-                                              .alias("cells"))
-    return cells.select("customer_id", F.transform(F.sequence(F.lit(0), F.lit(6)), lambda day: F.slice(
-        F.col("cells"), day * 24 + 1, F.lit(24))).alias("matrix"))
+    parts = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = slot_grid(customers.repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id"))
+    scored = calibrate(calibrator, raw_probability(model, grid)).select("customer_id", F.col("p_open").cast("double"))
+    schema = T.StructType([scored.schema["customer_id"], T.StructField("matrix", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    return scored.mapInArrow(_gathered, schema)
 
 
 def top_slots(matrix: DataFrame, k: int = 3) -> DataFrame:

@@ -206,8 +206,7 @@ def send_slot_recommendations(spark: SparkSession, src: str) -> DataFrame:
     """Top three of 168 slots per customer; also writes each customer's 7 x 24 matrix."""
     out = job_dir(spark, "send_slot_recommendations", src)
     model, calibrator, _ = load_send_model(spark, src)
-    matrix = write_parquet(st.score_matrix(retail.send_features_lazy(spark, src), model, calibrator), f"{out}/matrix",
-                           ["customer_id"])
+    matrix = write_parquet(st.score_matrix(retail.send_features_lazy(spark, src), model, calibrator), f"{out}/matrix")
     return write_parquet(st.top_slots(matrix), f"{out}/top_slots", ["customer_id", "rank"])
 
 

@@ -1,5 +1,6 @@
 """Send slots: each customer's matrix holds the model's score of every slot, and the best three come from it."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import sendtime as st
@@ -24,3 +25,11 @@ def test_slots_of_a_customer_are_gathered_where_they_were_made(spark, sf001):
     customers = spark.range(10).select(F.col("id").alias("customer_id"), *[F.lit(1).alias(c) for c in st.SEND_FEATURES])
     plan = st.score_matrix(customers, model, calibrator)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_each_customer_keeps_their_own_slots_across_batches(spark):
+    batches = [pa.RecordBatch.from_pydict({"customer_id": [i // 168 for i in part], "p_open": [float(i) for i in part]})
+               for part in (range(0, 100), range(100, 400), range(400, 504))]
+    rows = [row for batch in st._gathered(iter(batches)) for row in batch.to_pylist()]
+    assert [r["customer_id"] for r in rows] == [0, 1, 2]
+    assert all(r["matrix"][day][hour] == r["customer_id"] * 168 + day * 24 + hour for r in rows for day in range(7) for hour in range(24))
