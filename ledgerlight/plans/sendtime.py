@@ -15,7 +15,7 @@ from ledgerlight.operators import evaluation as ev, sendtime as st
 from ledgerlight.operators.features import SEND_FEATURES
 from ledgerlight.plans import retail
 from ledgerlight.session import job_dir, model_dir
-from ledgerlight.sources.io import path_exists, write_parquet
+from ledgerlight.sources.io import path_exists, spread, write_parquet
 from ledgerlight.sources.tables import read_table
 
 
@@ -152,7 +152,7 @@ def train_send_model(spark: SparkSession, src: str) -> DataFrame:
     for part in ("train", "validation", "test"):
         if not counts.get(part):
             raise ValueError(f"time split produced an empty {part} part")
-    train = split.where(F.col("part") == "train").persist()
+    train = spread(split.where(F.col("part") == "train"), "campaign_id").persist()
     model = st.fit_open_model(train)
     val = st.raw_probability(model, split.where(F.col("part") == "validation"))
     calibrator = st.fit_calibrator(val)

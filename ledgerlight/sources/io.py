@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_A_PART = 250_000
+
 
 def _ordered(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     if not sort_by:
@@ -37,6 +39,16 @@ def write_json(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
+def spread(df: DataFrame, key: str, rows: int = ROWS_A_PART) -> DataFrame:
+    """Deal out rows by ``key`` if the partitions of a read table hold more than ``rows`` each on average.
+
+    Parquet files are split by their compressed size, and a few megabytes can hold
+    millions of rows, which a model keeps and reads again many times.
+    """
+    parts = df.count() // rows + 1
+    return df.repartition(parts, key) if parts > df.rdd.getNumPartitions() else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whichever store the path names."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)

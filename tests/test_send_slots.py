@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.operators import sendtime as st
 from ledgerlight.plans import retail, sendtime
+from ledgerlight.sources.io import spread
 
 
 def test_matrix_and_best_slots_match_single_scores(spark, sf001):
@@ -27,6 +28,15 @@ def test_slots_of_a_customer_are_gathered_where_they_were_made(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_rows_of_a_small_file_are_dealt_out_for_training(spark, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert rows.rdd.getNumPartitions() == 1 == spread(rows, "id").rdd.getNumPartitions()
+    dealt = spread(rows, "id", 100)
+    assert max(dealt.rdd.glom().map(len).collect()) < 200
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+
+
 def test_each_customer_keeps_their_own_slots_across_batches(spark):
     batches = [pa.RecordBatch.from_pydict({"customer_id": [i // 168 for i in part], "p_open": [float(i) for i in part]})
                for part in (range(0, 100), range(100, 400), range(400, 504))]
